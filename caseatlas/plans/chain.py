@@ -23,8 +23,10 @@ class CaseChain:
     """Stages of the case pipeline over the raw tables in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, corrections=rules.DEFAULT_CORRECTIONS,
-                 cutover: str = rules.SERIES_CUTOVER, max_history: int = rules.MAX_HISTORY):
+                 cutover: str = rules.SERIES_CUTOVER, max_history: int = rules.MAX_HISTORY,
+                 materialize_stages: bool = True):
         self.spark = spark
+        self.materialize_stages = materialize_stages
         self.folder = folder
         self.corrections = corrections
         self.cutover = cutover
@@ -33,6 +35,25 @@ class CaseChain:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a Parquet table under the shared checkpoint folder and
+        read it back, cutting the lineage at a point where the data has shrunk.
+
+        Later stages then plan against a small scan instead of the whole raw
+        chain, every branch that needs the table reads it once, and a lost
+        executor recomputes from the table rather than from the raw lines.
+        Without a checkpoint folder the frame is persisted instead.
+        """
+        from caseatlas.session import fresh_folder
+        if not self.materialize_stages:
+            return df
+        try:
+            path = fresh_folder(self.spark, name)
+        except RuntimeError:
+            return df.persist()
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Loaded tables -------------------------------------------------------
     @cached_property
     def key_rules(self) -> DataFrame:
@@ -133,7 +154,7 @@ class CaseChain:
 
     @cached_property
     def area_daily(self) -> DataFrame:
-        return geography.area_daily(self.metro_daily, self.county_daily)
+        return self.materialize("area-daily", geography.area_daily(self.metro_daily, self.county_daily))
 
     # Series --------------------------------------------------------------
     @cached_property
@@ -146,7 +167,7 @@ class CaseChain:
 
     @cached_property
     def filled(self) -> DataFrame:
-        return ts.fill_gaps(self.area_daily, self.full_calendar)
+        return self.materialize("gap-filled", ts.fill_gaps(self.area_daily, self.full_calendar))
 
     @cached_property
     def increases(self) -> DataFrame:

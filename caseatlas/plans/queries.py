@@ -339,3 +339,288 @@ def metric_scores(spark: SparkSession, folder: str, metric: str = "cases", mode:
         hi_col = F.lit(float(hi))
     scored = ranking.metric_score(rows, hi_col, lo, mode)
     return scored.select(*AREA, "file_date", "value", "score")
+
+
+# Audits ------------------------------------------------------------------
+class ReviewInputs:
+    """Shared pieces of the pre-load review of daily files.
+
+    ``lines`` are raw report lines, ``history`` the loaded daily rows that
+    earlier reports are looked up in.
+    """
+
+    def __init__(self, lines: DataFrame, key_rules: DataFrame, census_rows: DataFrame,
+                 history: DataFrame):
+        from caseatlas.operators import audit
+        self.key_rules = key_rules
+        self.files = daily_reports.accepted_files(lines)
+        records = daily_reports.parse_records(lines, self.files)
+        self.batch = audit.review_batch(daily_reports.with_key_resolution(records, key_rules))
+        self.calendar = audit.batch_calendar(self.files)
+        self.dates = self.calendar.select("file_date")
+        self.census = census_rows
+        self.history = history
+        self.matched = audit.matched_pairs(self.batch, self.census)
+        self._absent = None
+
+    @classmethod
+    def of(cls, chain: CaseChain) -> "ReviewInputs":
+        return cls(chain.report_lines, chain.key_rules, chain.census, chain.daily_rows)
+
+    def absent(self) -> DataFrame:
+        from caseatlas.operators import audit
+        if self._absent is None:
+            size = self.calendar.count()
+            pairs = audit.absent_pairs(self.matched, self.census, self.calendar, size)
+            positives = audit.positive_history(self.history, self.census)
+            self._absent = audit.with_last_positive(pairs, positives)
+        return self._absent
+
+    def findings(self) -> dict[str, DataFrame]:
+        """Every finding table of the review, keyed by name."""
+        from caseatlas.operators import audit
+        absent, census, rules = self.absent(), self.census, self.key_rules
+        return {
+            "review_summary": audit.review_summary(self.dates, self.batch, census, absent, census.count()),
+            "unresolved_keys": audit.unresolved_keys(self.batch),
+            "unknown_keys": audit.unknown_keys(self.batch, census, rules),
+            "dropped_counties": audit.dropped_counties(absent, census, rules),
+            "stale_allowlist": audit.stale_allowlist(self.dates, self.matched, absent, census, rules),
+            "unused_overrides": audit.unused_overrides(self.dates, self.batch, rules),
+            "unexpected_recovered": audit.unexpected_recovered(self.batch),
+        }
+
+
+def last_positive_report(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    return audit.last_positive_report(chain.census, chain.daily_rows)
+
+
+def load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    return audit.load_profile(CaseChain(spark, folder).daily_rows)
+
+
+def unresolved_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    return audit.unresolved_keys(ReviewInputs.of(CaseChain(spark, folder)).batch)
+
+
+def unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    return audit.unknown_keys(ReviewInputs.of(chain).batch, chain.census, chain.key_rules)
+
+
+def dropped_counties(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    review = ReviewInputs.of(chain)
+    return audit.dropped_counties(review.absent(), chain.census, chain.key_rules)
+
+
+def stale_allowlist(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    r = ReviewInputs.of(chain)
+    return audit.stale_allowlist(r.dates, r.matched, r.absent(), chain.census, chain.key_rules)
+
+
+def unused_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    r = ReviewInputs.of(chain)
+    return audit.unused_overrides(r.dates, r.batch, chain.key_rules)
+
+
+def unexpected_recovered(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    return audit.unexpected_recovered(ReviewInputs.of(CaseChain(spark, folder)).batch)
+
+
+def review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import audit
+    chain = CaseChain(spark, folder)
+    r = ReviewInputs.of(chain)
+    return audit.review_summary(r.dates, r.batch, chain.census, r.absent(), chain.census.count())
+
+
+def review_table(findings: dict[str, DataFrame]) -> DataFrame:
+    """One row per file date: summary counts and the size of every finding table."""
+    def count(name, alias, total=None):
+        df = findings[name]
+        agg = F.sum(total) if total else F.count(F.lit(1))
+        return df.groupBy("file_date").agg(agg.cast("bigint").alias(alias))
+    out = findings["review_summary"]
+    for name, alias, total in (("unresolved_keys", "unresolved", "rows"), ("unknown_keys", "unknown", "rows"),
+                               ("dropped_counties", "dropped", None),
+                               ("stale_allowlist", "stale_allowances", None),
+                               ("unused_overrides", "unused_overrides", None),
+                               ("unexpected_recovered", "unexpected_recovered", None)):
+        out = out.join(count(name, alias, total), "file_date", "left")
+    zero = F.lit(0).cast("bigint")
+    extra = ("unresolved", "unknown", "dropped", "stale_allowances", "unused_overrides", "unexpected_recovered")
+    return out.select("file_date", "census_keys", "matched_rows", "matched_keys", "unpadded",
+                      "absent_without_cases", *[F.coalesce(c, zero).alias(c) for c in extra])
+
+
+def daily_report_review(spark: SparkSession, folder: str, findings_folder: str | None = None) -> DataFrame:
+    """Audit every daily file date in one job, store each finding table by file
+    date, and return one summary row per date."""
+    from caseatlas.session import fresh_folder
+    from caseatlas.sinks.tables import write_by_date
+    findings = ReviewInputs.of(CaseChain(spark, folder)).findings()
+    root = findings_folder or fresh_folder(spark, "daily-review")
+    for name, df in findings.items():
+        write_by_date(df, f"{root.rstrip('/')}/{name}")
+    stored = {name: spark.read.schema(df.schema).parquet(f"{root.rstrip('/')}/{name}")
+              for name, df in findings.items()}
+    return review_table(stored)
+
+
+def reference_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key check of towns, labor areas and series places against the census."""
+    from caseatlas.operators import workforce as wf
+    chain = CaseChain(spark, folder)
+    towns = chain.raw("town_shares")
+    codes = chain.state_codes
+    town_state = (towns.join(codes, "state_name", "left_anti")
+                  .groupBy(F.col("state_name").alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("check", F.lit("town_state")))
+    resolved = towns.join(F.broadcast(codes), "state_name").select(
+        F.concat("state_code", "county_code").alias("fips"))
+    town_county = (resolved.join(chain.census.select("fips"), "fips", "left_anti")
+                   .groupBy(F.col("fips").alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))
+                   .withColumn("check", F.lit("town_county")))
+    match = wf.classify_labor_areas(chain.labor_areas, chain.metros, chain.raw("town_shares"))
+    metro_ids = chain.metros.select(F.col("cbsa").cast("string").alias("area_id"))
+    metro_area = (match.filter(F.col("match_type") == wf.MATCH_METRO).join(metro_ids, "area_id", "left_anti")
+                  .groupBy(F.col("area_id").alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("check", F.lit("metro_area")))
+    place = F.concat_ws("|", F.coalesce("state_name", F.lit("")), F.coalesce("county_name", F.lit("")),
+                        F.coalesce("fips", F.lit("")))
+    series_place = (chain.series_rows.join(chain.census.select("fips"), "fips", "left_anti")
+                    .groupBy(place.alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))
+                    .withColumn("check", F.lit("series_place")))
+    out = town_state.unionByName(town_county).unionByName(metro_area).unionByName(series_place)
+    return out.select("check", "orphan", F.col("rows").cast("bigint").alias("rows"))
+
+
+# Workforce ------------------------------------------------------------------
+def _workforce(chain: CaseChain):
+    from caseatlas.operators import workforce as wf
+    towns_raw = chain.raw("town_shares")
+    match = wf.classify_labor_areas(chain.labor_areas, chain.metros, towns_raw)
+    by_area = wf.workforce_by_area(chain.employment)
+    return wf, match, by_area
+
+
+def labor_area_match(spark: SparkSession, folder: str) -> DataFrame:
+    _, match, _ = _workforce(CaseChain(spark, folder))
+    return match
+
+
+def workforce_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, by_area = _workforce(CaseChain(spark, folder))
+    return by_area
+
+
+def metro_workforce(spark: SparkSession, folder: str) -> DataFrame:
+    chain = CaseChain(spark, folder)
+    wf, match, by_area = _workforce(chain)
+    return wf.workforce_by_metro(chain.labor_areas, match, by_area, chain.metros)
+
+
+def allocated_workforce(spark: SparkSession, folder: str) -> DataFrame:
+    chain = CaseChain(spark, folder)
+    wf, match, by_area = _workforce(chain)
+    return wf.allocate_workforce(chain.labor_areas, match, by_area, chain.towns)
+
+
+def workforce_combined(spark: SparkSession, folder: str) -> DataFrame:
+    chain = CaseChain(spark, folder)
+    wf, match, by_area = _workforce(chain)
+    by_metro = wf.workforce_by_metro(chain.labor_areas, match, by_area, chain.metros)
+    allocated = wf.allocate_workforce(chain.labor_areas, match, by_area, chain.towns)
+    return wf.workforce_combined(by_metro, allocated, chain.metros, chain.members, chain.census)
+
+
+def labor_census_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import workforce as wf
+    chain = CaseChain(spark, folder)
+    return wf.labor_census_crosswalk(chain.labor_areas, chain.labor_area_counties, chain.census, chain.metros)
+
+
+def unmatched_labor_states(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import workforce as wf
+    chain = CaseChain(spark, folder)
+    return wf.unmatched_labor_states(chain.labor_areas, chain.labor_area_counties, chain.metros)
+
+
+def metros_without_labor_area(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import workforce as wf
+    chain = CaseChain(spark, folder)
+    return wf.metros_without_labor_area(chain.metros, chain.members, chain.county_capacity, chain.labor_areas)
+
+
+def labor_areas_without_metro(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import workforce as wf
+    chain = CaseChain(spark, folder)
+    return wf.labor_areas_without_metro(chain.labor_areas, chain.labor_area_counties, chain.census,
+                                        chain.county_capacity, chain.metros)
+
+
+def town_share_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from caseatlas.operators import workforce as wf
+    return wf.share_totals(CaseChain(spark, folder).raw("town_shares"))
+
+
+# Export comparison -------------------------------------------------------
+def _sides(spark: SparkSession, folder: str, left: str | None, right: str | None):
+    from caseatlas.operators import diff
+    published = CaseChain(spark, folder).raw("published_features")
+    if left is None or right is None:
+        first, last = diff.default_sides(published)
+        left, right = left or first, right or last
+    return diff, diff.feature_rows(published, left), diff.feature_rows(published, right)
+
+
+def feature_key_diff(spark: SparkSession, folder: str, left: str | None = None, right: str | None = None) -> DataFrame:
+    diff, lf, rf = _sides(spark, folder, left, right)
+    return diff.key_diff(lf, rf)
+
+
+def feature_property_diff(spark: SparkSession, folder: str, left: str | None = None,
+                          right: str | None = None) -> DataFrame:
+    diff, lf, rf = _sides(spark, folder, left, right)
+    return diff.property_diff(lf, rf)
+
+
+def feature_diff_summary(spark: SparkSession, folder: str, left: str | None = None,
+                         right: str | None = None) -> DataFrame:
+    diff, lf, rf = _sides(spark, folder, left, right)
+    return diff.diff_summary(lf, rf)
+
+
+def export_diff(spark: SparkSession, folder: str, left: str | None = None,
+                right: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(findings, six-count summary) of two exports."""
+    diff, lf, rf = _sides(spark, folder, left, right)
+    return diff.diff_report(lf, rf), diff.diff_summary(lf, rf)
+
+
+def export_diff_report(spark: SparkSession, folder: str, left: str | None = None,
+                       right: str | None = None) -> DataFrame:
+    return export_diff(spark, folder, left, right)[0]
+
+
+# Stored tables ------------------------------------------------------------
+def daily_report_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load every accepted daily file into a date-partitioned table; return the table."""
+    from caseatlas.plans.loads import DAILY_SCHEMA, load_daily_reports, read_stored
+    from caseatlas.session import fresh_folder
+    chain = CaseChain(spark, folder)
+    target = target or fresh_folder(spark, "daily-reports")
+    load_daily_reports(spark, chain.report_lines, chain.key_rules, target)
+    return read_stored(spark, target, DAILY_SCHEMA)

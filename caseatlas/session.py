@@ -33,7 +33,11 @@ def build_session(master: str | None = None, app_name: str = "caseatlas",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    When the session names none, the table warehouse is used instead, which
+    on a cluster is shared storage as well.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,8 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/caseatlas-work"
     return root
 
 

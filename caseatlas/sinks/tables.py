@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from caseatlas.session import path_exists
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a date-partitioned write: enough that dates spread over every core.
+
+    An explicit count keeps adaptive execution from folding the write into a
+    single task that would create every date folder alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism) * 4
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by=None) -> None:
     """Full refresh (``overwrite``) or ``append`` of a Parquet table."""
     writer = df.write.mode(mode)
@@ -20,6 +30,17 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
     writer.parquet(target)
 
 
+def write_by_date(df: DataFrame, target: str) -> None:
+    """Full refresh of a table clustered by ``file_date``.
+
+    Rows are range-partitioned and sorted by date, so each file covers a
+    date range and Parquet min/max statistics let readers skip files when
+    they filter on a date, without one folder per date.
+    """
+    (df.repartitionByRange("file_date").sortWithinPartitions("file_date")
+     .write.mode("overwrite").parquet(target))
+
+
 def read_table(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """A stored table, or an empty one of ``schema`` when it does not exist yet."""
     if path_exists(spark, target):
@@ -38,7 +59,7 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None)
     written by one task into one file.  Rerunning with the same input leaves
     the same table.
     """
-    (rows.repartition("file_date").write.mode("overwrite")
+    (rows.repartition(write_parallelism(spark), "file_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return
