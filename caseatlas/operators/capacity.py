@@ -49,8 +49,9 @@ def metro_capacity(metros: DataFrame, members: DataFrame, hospitals: DataFrame)
     bridge carries one row per county instead of one per hospital.
     """
     per_county = _partial_sums(hospitals, ["fips"])
-    joined = (metros.select("cbsa", "msa_name")
-              .join(members.select("cbsa", F.col("fips_stcou").alias("fips")), "cbsa", "left")
+    metros = metros.select("cbsa", "msa_name").groupBy("cbsa").agg(F.min("msa_name").alias("msa_name"))
+    joined = (metros
+              .join(members.select("cbsa", F.col("fips_stcou").alias("fips")).distinct(), "cbsa", "left")
               .join(per_county, "fips", "left"))
     sums = joined.groupBy("cbsa", "msa_name").agg(
         F.coalesce(F.sum("num_hospitals"), F.lit(0)).cast("bigint").alias("num_hospitals"),

@@ -13,6 +13,17 @@ AREA_DAILY_COLUMNS = (
 )
 
 
+def unique_by(df: DataFrame, keys) -> DataFrame:
+    """One row per key: a repeated key keeps its smallest row, so dimension rows
+    listed twice are counted once and the choice does not depend on order."""
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+
+
 def splice_sources(daily_rows: DataFrame, series_rows: DataFrame,
                    cutover: str = SERIES_CUTOVER) -> DataFrame:
     """One county case series: series feed before ``cutover``, daily feed from it on.
@@ -45,8 +56,9 @@ def county_daily(census: DataFrame, states: DataFrame, county_cases: DataFrame,
     Counties are census rows other than state totals whose state is in
     ``states``.  A county with no case rows gets one row with a NULL date.
     """
-    counties = (census.filter(F.col("county_num") != 0)
-                .join(F.broadcast(states), census["state"] == states["state_name"])
+    census = unique_by(census.filter(F.col("county_num") != 0), ["fips"])
+    states = unique_by(states, ["state_name"])
+    counties = (census.join(F.broadcast(states), census["state"] == states["state_name"])
                 .select("fips", F.concat_ws(", ", "county", "abbreviation").alias("area_name"),
                         F.col("pop_2018").alias("population")))
     rows = (counties.join(county_cases, "fips", "left")
@@ -65,7 +77,8 @@ def metro_daily(metros: DataFrame, members: DataFrame, county_cases: DataFrame,
     never reports also gets one row with a NULL date; memberless metros are
     dropped.
     """
-    bridge = members.select("cbsa", F.col("fips_stcou").alias("fips"))
+    bridge = members.select("cbsa", F.col("fips_stcou").alias("fips")).distinct()
+    metros = unique_by(metros, ["cbsa"])
     daily = (bridge.join(county_cases, "fips")
              .groupBy("cbsa", "file_date")
              .agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")))

@@ -64,7 +64,8 @@ def fill_gaps(area_rows: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = F.broadcast(calendar.select("file_date", "position"))
     observed = area_rows.filter(F.col("file_date").isNotNull()).join(cal, "file_date")
     nxt = F.lead("position").over(in_date_order())
-    observed = observed.withColumn("_until", F.coalesce(nxt + 1, F.lit(0)))
+    # A repeated (area, date) row fills only its own date instead of failing.
+    observed = observed.withColumn("_until", F.least(F.coalesce(nxt + 1, F.lit(0)), F.col("position")))
     spread = (observed
               .withColumn("_at", F.explode(F.sequence(F.col("position"), F.col("_until"), F.lit(-1))))
               .withColumn("is_filled", F.col("_at") != F.col("position"))
