@@ -134,7 +134,10 @@ class CaseChain:
 
     @cached_property
     def county_cases(self) -> DataFrame:
-        return geography.cases_by_county_day(self.spliced)
+        """Cases and deaths per (fips, date): the first stage where the raw lines
+        have shrunk to one row per county and day, so it is stored and every
+        area rollup reads it instead of parsing the lines again."""
+        return self.materialize("county-day", geography.cases_by_county_day(self.spliced))
 
     @cached_property
     def county_capacity(self) -> DataFrame:
@@ -154,7 +157,7 @@ class CaseChain:
 
     @cached_property
     def area_daily(self) -> DataFrame:
-        return self.materialize("area-daily", geography.area_daily(self.metro_daily, self.county_daily))
+        return geography.area_daily(self.metro_daily, self.county_daily)
 
     # Series --------------------------------------------------------------
     @cached_property

@@ -53,11 +53,13 @@ def load_daily_reports(spark: SparkSession, lines: DataFrame, key_rules: DataFra
     Returns the dates loaded.  Rerunning leaves the same table.
     """
     files = _chosen(daily_reports.accepted_files(lines), dates, start, end).persist()
-    loaded = sorted(r["file_date"] for r in files.select("file_date").distinct().collect()
-                    if r["file_date"] is not None)
+    per_date = (files.filter(F.col("file_date").isNotNull()).groupBy("file_date")
+                .agg(F.sum("records").alias("records")).collect())
+    loaded = sorted(r["file_date"] for r in per_date)
+    with_rows = [r["file_date"] for r in per_date if r["records"] > 0]
     rows = daily_reports.typed_rows(daily_reports.with_key_resolution(
         daily_reports.parse_records(lines, files), key_rules))
-    replace_dates(spark, rows, target, loaded)
+    replace_dates(spark, rows, target, loaded, dates_with_rows=with_rows)
     files.unpersist()
     return loaded
 

@@ -363,6 +363,19 @@ class ReviewInputs:
         self.matched = audit.matched_pairs(self.batch, self.census)
         self._absent = None
 
+    def persist(self) -> "ReviewInputs":
+        """Keep the accepted files, parsed batch and matched keys for reuse by
+        every finding table; for one batch of dates, not a whole history."""
+        self.files = self.files.persist()
+        self.batch = self.batch.persist()
+        self.matched = self.matched.persist()
+        return self
+
+    def release(self) -> None:
+        for df in (self.files, self.batch, self.matched, self._absent):
+            if df is not None:
+                df.unpersist()
+
     @classmethod
     def of(cls, chain: CaseChain) -> "ReviewInputs":
         return cls(chain.report_lines, chain.key_rules, chain.census, chain.daily_rows)

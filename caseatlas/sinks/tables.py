@@ -7,7 +7,8 @@ dates they ask for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from caseatlas.session import path_exists
 
@@ -50,24 +51,33 @@ def read_table(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None) -> None:
+def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
+                  dates_with_rows=None) -> None:
     """Replace the stored rows of every date in ``rows``, and empty ``dates`` that have none.
 
     ``dates`` lists every date being reloaded (a date whose files hold no
     records must end empty); dates not listed and absent from ``rows`` keep
-    their rows.  Rows are grouped by date before writing, so each date is
-    written by one task into one file.  Rerunning with the same input leaves
-    the same table.
+    their rows.  ``dates_with_rows``, when the caller knows it from file
+    metadata, lists the dates of ``dates`` that do have rows, so ``rows`` is
+    computed once, by the write.  Without it ``rows`` is persisted for the
+    write and the date check; pass it for large inputs.  Rows are grouped
+    by date before writing, so each date is written by few tasks.  Rerunning
+    with the same input leaves the same table.
     """
+    cached = dates is not None and dates_with_rows is None
+    if cached:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (rows.repartition(write_parallelism(spark), "file_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return
-    wanted = spark.createDataFrame([(d,) for d in dates], "file_date date")
-    written = rows.select("file_date").distinct()
-    empty = [r["file_date"] for r in wanted.join(written, "file_date", "left_anti").collect()]
+    if cached:
+        present = {r["file_date"] for r in rows.select("file_date").distinct().collect()}
+        rows.unpersist()
+    else:
+        present = set(dates_with_rows)
     data_schema = rows.drop("file_date").schema
-    for day in empty:
+    for day in sorted(set(dates) - present):
         if path_exists(spark, f"{target}/file_date={day.isoformat()}"):
             (spark.createDataFrame([], data_schema).write.mode("overwrite")
              .parquet(f"{target}/file_date={day.isoformat()}"))

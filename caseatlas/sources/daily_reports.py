@@ -35,34 +35,49 @@ def layout_of(header: Column) -> Column:
     return expr
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per file copy: its header, layout, acceptance and record count."""
+def file_copies(lines: DataFrame) -> DataFrame:
+    """One row per file copy ``(file_path, fetched_at)``: its header text
+    (one leading byte-order mark removed), layout number and record count.
+
+    One partial aggregation over the lines; the result has one row per copy,
+    so everything built on it is small next to the lines.
+    """
     copies = lines.groupBy("file_path", "fetched_at").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("raw_header"),
         F.count_if(F.col("line_no") > 1).alias("records"),
     )
     header = strip_bom(F.col("raw_header"))
     return copies.select(
-        "file_path",
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+        "file_path", "fetched_at",
         header.alias("header"),
         layout_of(header).alias("layout"),
-        layout_of(header).isNotNull().alias("accepted"),
         F.col("records").cast("bigint").alias("records"),
     )
 
 
+def check_headers(lines: DataFrame) -> DataFrame:
+    """One row per file copy: its header, layout, acceptance and record count."""
+    return file_copies(lines).select(
+        "file_path",
+        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+        "header", "layout",
+        F.col("layout").isNotNull().alias("accepted"),
+        "records",
+    )
+
+
 def accepted_files(lines: DataFrame) -> DataFrame:
     """Latest copy of every file path whose header is a known layout.
 
-    Columns: ``file_path, fetched_at, layout, file_date``.  The table has one
-    row per path, so it stays small next to the lines it selects.
+    Columns: ``file_path, fetched_at, layout, records, file_date``.  A path
+    whose latest copy has an unknown header (or none) loads nothing, even if
+    an earlier copy was good.  The table has one row per path, so it stays
+    small next to the lines it selects.
     """
-    latest = lines.groupBy("file_path").agg(F.max("fetched_at").alias("fetched_at"))
-    headers = (lines.filter(F.col("line_no") == 1)
-               .select("file_path", "fetched_at", layout_of(strip_bom(F.col("line"))).alias("layout")))
-    return (latest.join(headers, ["file_path", "fetched_at"])
-            .filter(F.col("layout").isNotNull())
+    latest = (file_copies(lines).groupBy("file_path")
+              .agg(F.max_by(F.struct("fetched_at", "layout", "records"), "fetched_at").alias("c"))
+              .select("file_path", "c.fetched_at", "c.layout", "c.records"))
+    return (latest.filter(F.col("layout").isNotNull())
             .withColumn("file_date", file_date_of_path(F.col("file_path"))))
 
 
@@ -74,7 +89,8 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     """
     files = accepted_files(lines) if files is None else files
     records = (lines.filter(F.col("line_no") > 1)
-               .join(files, ["file_path", "fetched_at"])
+               .join(files.select("file_path", "fetched_at", "layout", "file_date"),
+                     ["file_path", "fetched_at"])
                .select("file_date", "layout", "file_path",
                        F.from_csv(F.col("line"), _RECORD_SCHEMA, _CSV_OPTIONS).alias("r")))
     r = F.col("r")

@@ -40,16 +40,25 @@ class ReportIngest:
         self.gate = gate if gate is not None else accept_all()
 
     def land(self, lines: DataFrame, batch_id: int) -> list:
-        """Store a batch's lines under its id; return the file dates it touches."""
-        staged = lines.select(*LINE_COLUMNS).withColumn("file_date", file_date_of_path("file_path"))
-        (staged.write.mode("overwrite").partitionBy("file_date")
-         .parquet(f"{self.landing}/batch={batch_id}"))
+        """Store a batch's lines by file date and batch id; return the dates it touches.
+
+        The layout is ``file_date=<d>/batch=<id>``: a replayed batch replaces
+        only its own folders, and a date's copies from every batch sit under
+        one folder, so later reads list only the dates they need.
+        """
+        staged = (lines.select(*LINE_COLUMNS)
+                  .withColumn("file_date", file_date_of_path("file_path"))
+                  .withColumn("batch", F.lit(batch_id).cast("bigint")))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_date", "batch").parquet(self.landing))
         return [r["file_date"] for r in staged.select("file_date").distinct().collect()
                 if r["file_date"] is not None]
 
     def landed_lines(self, dates) -> DataFrame:
-        landed = self.spark.read.option("basePath", self.landing).parquet(self.landing)
-        return landed.filter(F.col("file_date").isin(list(dates))).select(*LINE_COLUMNS)
+        """Every landed copy of the given dates' files, from every batch so far."""
+        paths = [f"{self.landing}/file_date={d.isoformat()}" for d in dates]
+        landed = self.spark.read.option("basePath", self.landing).parquet(*paths)
+        return landed.select(*LINE_COLUMNS)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         from caseatlas.plans.queries import ReviewInputs, review_table
@@ -58,26 +67,31 @@ class ReportIngest:
             return
         current = self.landed_lines(dates)
         history = read_stored(self.spark, self.target, DAILY_SCHEMA)
-        review = ReviewInputs(current, self.key_rules, self.census, history)
-        tables = review.findings()
+        review = ReviewInputs(current, self.key_rules, self.census, history).persist()
+        tables = {name: df.persist() for name, df in review.findings().items()}
         for name, df in tables.items():
             replace_dates(self.spark, df, f"{self.findings}/{name}", dates)
-        stored = {name: self.spark.read.schema(df.schema).parquet(f"{self.findings}/{name}")
-                  .filter(F.col("file_date").isin(dates)) for name, df in tables.items()}
-        summary = review_table(stored)
-        files = daily_reports.accepted_files(current)
+        # The batch's own tables are what was just stored for its dates, so the
+        # gate reads them instead of listing every stored date again.
+        summary = review_table(tables)
+        files = review.files
         reviewed = summary.select("file_date").distinct()
         approved = summary.filter(self.gate).select("file_date")
         # Dates without a review row (old layouts only) are approved by default.
         unreviewed = files.select("file_date").distinct().join(reviewed, "file_date", "left_anti")
         approved = approved.unionByName(unreviewed).distinct()
         load_files = files.join(approved, "file_date", "left_semi")
-        chosen = sorted(r["file_date"] for r in load_files.select("file_date").distinct().collect())
-        if not chosen:
-            return
-        rows = daily_reports.typed_rows(daily_reports.with_key_resolution(
-            daily_reports.parse_records(current, load_files), self.key_rules))
-        replace_dates(self.spark, rows, self.target, chosen)
+        per_date = (load_files.groupBy("file_date").agg(F.sum("records").alias("records"))
+                    .collect())
+        chosen = sorted(r["file_date"] for r in per_date)
+        if chosen:
+            rows = daily_reports.typed_rows(daily_reports.with_key_resolution(
+                daily_reports.parse_records(current, load_files), self.key_rules))
+            replace_dates(self.spark, rows, self.target, chosen,
+                          dates_with_rows=[r["file_date"] for r in per_date if r["records"] > 0])
+        for df in tables.values():
+            df.unpersist()
+        review.release()
 
 
 def ingest_new_reports(spark: SparkSession, stream: DataFrame, key_rules: DataFrame, census_rows: DataFrame,
