@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from caseatlas.functions.parsing import strict_count
+from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.rules import EXEMPT_CODE_RANGE, PLACEHOLDER_FIPS, allowed_absent, daily_overrides, ignored_codes
 
 
@@ -55,7 +56,7 @@ def positive_history(daily_rows: DataFrame, census: DataFrame) -> DataFrame:
 
 def absent_pairs(matched: DataFrame, census: DataFrame, calendar: DataFrame, size: int) -> DataFrame:
     """(file_date, fips) for every batch date on which a census county was not matched."""
-    cal = F.broadcast(calendar)
+    cal = broadcast_if_small(calendar)
     mp = matched.join(cal, "file_date").select("fips", "batch_pos")
     w = Window.partitionBy("fips").orderBy("batch_pos")
     last = size - 1
@@ -98,14 +99,14 @@ def unknown_keys(batch: DataFrame, census: DataFrame, key_rules: DataFrame) -> D
             .select("file_date", F.col("repaired_fips").alias("fips"), "state", "county")
             .filter(~F.col("fips").between(lo, hi)))
     rows = (rows.join(census.select("fips"), "fips", "left_anti")
-            .join(F.broadcast(ignored_codes(key_rules)), "fips", "left_anti"))
+            .join(broadcast_if_small(ignored_codes(key_rules)), "fips", "left_anti"))
     return rows.groupBy("file_date", "fips", "state", "county").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def dropped_counties(absent_hist: DataFrame, census: DataFrame, key_rules: DataFrame) -> DataFrame:
     """Census counties absent on a date after reporting cases before, unless allowed."""
     rows = (absent_hist.filter(F.col("last_date").isNotNull())
-            .join(F.broadcast(allowed_absent(key_rules)), "fips", "left_anti"))
+            .join(broadcast_if_small(allowed_absent(key_rules)), "fips", "left_anti"))
     return rows.join(census_keys(census), "fips").select(
         "file_date", "fips", "state", "county", "last_date", "last_cases")
 
@@ -133,10 +134,10 @@ def stale_allowlist(dates: DataFrame, matched: DataFrame, absent_hist: DataFrame
     outside = [r["fips"] for r in allowed.join(census.select("fips"), "fips", "left_anti").collect()]
     not_in = (_per_date(dates, [(f,) for f in outside], "fips string")
               .withColumn("reason", F.lit("not_in_census")))
-    present = (matched.join(F.broadcast(allowed), "fips", "left_semi")
+    present = (matched.join(broadcast_if_small(allowed), "fips", "left_semi")
                .select("file_date", "fips", F.lit("present").alias("reason")))
     never = (absent_hist.filter(F.col("last_date").isNull())
-             .join(F.broadcast(allowed), "fips", "left_semi")
+             .join(broadcast_if_small(allowed), "fips", "left_semi")
              .select("file_date", "fips", F.lit("never_had_cases").alias("reason")))
     return not_in.unionByName(present).unionByName(never)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseatlas.operators.capacity import CAPACITY_COLUMNS
 from caseatlas.rules import SERIES_CUTOVER
+from caseatlas.operators.sizing import broadcast_if_small
 
 AREA_DAILY_COLUMNS = (
     "area_kind", "geoid", "cbsa", "fips", "area_name", "area_type", "population", "file_date",
@@ -58,7 +59,7 @@ def county_daily(census: DataFrame, states: DataFrame, county_cases: DataFrame,
     """
     census = unique_by(census.filter(F.col("county_num") != 0), ["fips"])
     states = unique_by(states, ["state_name"])
-    counties = (census.join(F.broadcast(states), census["state"] == states["state_name"])
+    counties = (census.join(broadcast_if_small(states), census["state"] == states["state_name"])
                 .select("fips", F.concat_ws(", ", "county", "abbreviation").alias("area_name"),
                         F.col("pop_2018").alias("population")))
     rows = (counties.join(county_cases, "fips", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from caseatlas.operators.ratios import DISPLAY_RATIOS
 from caseatlas.operators.series import AREA
+from caseatlas.operators.sizing import broadcast_if_short, broadcast_if_small
 from caseatlas.rules import TOP_N
 
 STATIC_COLUMNS = ("area_name", "area_type", "population", "num_hospitals", "staffed_beds", "icu_beds")
@@ -43,8 +44,8 @@ def valid_ids(ids) -> bool:
 
 def select_areas(snapshot: DataFrame, ids) -> DataFrame:
     """Snapshot rows of the listed ids with the 0-based position of each id's first
-    occurrence; no rows when the list is invalid.  The list is a short user
-    parameter, so it is broadcast."""
+    occurrence; no rows when the list is invalid.  The list is a user
+    parameter, broadcast when it is within the broadcast row bound."""
     spark = snapshot.sparkSession
     if not valid_ids(ids):
         return snapshot.limit(0).select(F.lit(0).alias("position"), *snapshot.columns)
@@ -52,10 +53,35 @@ def select_areas(snapshot: DataFrame, ids) -> DataFrame:
     for pos, i in enumerate(ids):
         first.setdefault(i, pos)
     chosen = spark.createDataFrame([(i, p) for i, p in first.items()], "geoid string, position int")
-    return (snapshot.join(F.broadcast(chosen), "geoid")
+    return (snapshot.join(broadcast_if_short(chosen, len(first)), "geoid")
             .select("position", *snapshot.columns))
 
 
+def select_every_area(snapshot: DataFrame) -> DataFrame:
+    """:func:`select_areas` with the list of every snapshot id in text order.
+
+    The list is never built on the driver.  An id's position is its index
+    among the distinct ids: ids are ranked within groups sharing their first
+    two characters (at most 1,000 five-digit ids share one), and each group
+    is offset by the number of ids in the groups before it, taken from a
+    table with one row per group.  As for a user list, one id outside
+    1-99999 makes the whole list invalid and gives no rows.
+    """
+    ids = snapshot.select("geoid").distinct()
+    number = F.col("geoid").try_cast("decimal(38,0)")
+    valid = F.col("geoid").rlike("^[0-9]+$") & number.isNotNull() & (number >= 1) & (number <= 99999)
+    if ids.filter(~F.coalesce(valid, F.lit(False))).limit(1).count() > 0:
+        return snapshot.limit(0).select(F.lit(0).alias("position"), *snapshot.columns)
+    ids = ids.withColumn("_group", F.substring("geoid", 1, 2))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ids.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    ranked = ids.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("geoid")))
+    positions = ranked.join(broadcast_if_small(offsets), "_group").select(
+        "geoid", (F.col("_offset") + F.col("_rank") - 1).cast("int").alias("position"))
+    return snapshot.join(positions, "geoid").select("position", *snapshot.columns)
+
+
 def top_areas(snapshot: DataFrame, metric: str, n: int = TOP_N, largest: bool = True) -> DataFrame:
     """The first ``n`` areas by ``metric``, with ``rank`` 1..n.
 
@@ -98,4 +124,4 @@ def metric_score(values: DataFrame, hi, lo=None, mode: str = "log") -> DataFrame
 
 
 __all__ = ["DISPLAY_RATIOS", "SNAPSHOT_COLUMNS", "REPORT_COLUMNS", "snapshot_at", "valid_ids",
-           "select_areas", "top_areas", "metric_score"]
+           "select_areas", "select_every_area", "top_areas", "metric_score"]

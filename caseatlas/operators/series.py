@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caseatlas.functions.numeric import round_2, zero_floor
 from caseatlas.rules import MAX_HISTORY
+from caseatlas.operators.sizing import broadcast_if_small
 
 AREA = ("area_kind", "geoid")
 SERIES_COLUMNS = (
@@ -58,10 +59,11 @@ def fill_gaps(area_rows: DataFrame, calendar: DataFrame) -> DataFrame:
     Every area gets one row per calendar date from its first report to the
     newest date.  Each observed row is repeated over the positions up to the
     area's next report (``explode(sequence)``), then dated by an equi-join to
-    the calendar, which is broadcast: it holds one row per report date.
+    the calendar, broadcast after a size check: it holds one row per report
+    date.
     Observed NULLs stay NULL; ``is_filled`` marks the copies.
     """
-    cal = F.broadcast(calendar.select("file_date", "position"))
+    cal = broadcast_if_small(calendar.select("file_date", "position"))
     observed = area_rows.filter(F.col("file_date").isNotNull()).join(cal, "file_date")
     nxt = F.lead("position").over(in_date_order())
     # A repeated (area, date) row fills only its own date instead of failing.

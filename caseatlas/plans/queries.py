@@ -13,6 +13,7 @@ from caseatlas import rules
 from caseatlas.operators import bounds, capacity, geography, growth, packing, ranking
 from caseatlas.operators import series as ts
 from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_metrics
+from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.plans.chain import CaseChain
 from caseatlas.sources import census, county_series, daily_reports, features, hospitals, labor
 
@@ -267,13 +268,13 @@ def snapshot_on_date(spark: SparkSession, folder: str, date=None, offset: int =
 def selected_areas(spark: SparkSession, folder: str, ids=None, date=None, offset: int = 0) -> DataFrame:
     """Snapshot rows of a user list of area ids, valid lists only.
 
-    With no list given, every area id of the snapshot is selected in id
-    order, which exercises the same path over the whole table.
+    With no list given, the list is every area id of the snapshot in text
+    order, and positions are computed without bringing it to the driver.
     """
     chain = CaseChain(spark, folder)
     snap = _snapshot(chain, date, offset)
     if ids is None:
-        ids = [r["geoid"] for r in snap.select("geoid").distinct().orderBy("geoid").collect()]
+        return ranking.select_every_area(snap)
     return ranking.select_areas(snap, ids)
 
 
@@ -331,7 +332,7 @@ def metric_scores(spark: SparkSession, folder: str, metric: str = "cases", mode:
     else:
         raise ValueError(f"unknown metric {metric!r}")
     if hi is None:
-        top = F.broadcast(table.filter(F.col("metric") == metric).select(F.col("max").alias("_hi"),
+        top = broadcast_if_small(table.filter(F.col("metric") == metric).select(F.col("max").alias("_hi"),
                                                                           F.col("metric").alias("_m")))
         rows = rows.withColumn("_m", F.lit(metric)).join(top, "_m", "left")
         hi_col = F.col("_hi")
@@ -501,7 +502,7 @@ def reference_orphans(spark: SparkSession, folder: str) -> DataFrame:
     town_state = (towns.join(codes, "state_name", "left_anti")
                   .groupBy(F.col("state_name").alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))
                   .withColumn("check", F.lit("town_state")))
-    resolved = towns.join(F.broadcast(codes), "state_name").select(
+    resolved = towns.join(broadcast_if_small(codes), "state_name").select(
         F.concat("state_code", "county_code").alias("fips"))
     town_county = (resolved.join(chain.census.select("fips"), "fips", "left_anti")
                    .groupBy(F.col("fips").alias("orphan")).agg(F.count(F.lit(1)).alias("rows"))

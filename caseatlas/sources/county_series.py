@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseatlas.functions.parsing import strict_count
 from caseatlas.rules import series_overrides
+from caseatlas.operators.sizing import broadcast_if_small
 
 SERIES_COLUMNS = ("file_date", "county_name", "state_name", "fips", "cases", "deaths")
 
@@ -17,7 +18,7 @@ def county_series_rows(series: DataFrame, key_rules: DataFrame) -> DataFrame:
     with case and spaces significant; other rows keep their code, an empty
     one staying empty.  Repeated rows are kept.
     """
-    overrides = F.broadcast(series_overrides(key_rules).select(
+    overrides = broadcast_if_small(series_overrides(key_rules).select(
         F.col("state").alias("o_state"), F.col("county").alias("o_county"),
         F.col("fips").alias("o_fips")))
     joined = series.join(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from caseatlas.functions.parsing import (
     file_date_of_path, lenient_count, pad_county_code, parse_last_update, strip_bom,
 )
+from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.rules import PLACEHOLDER_FIPS, REPORT_LAYOUTS, daily_overrides
 
 DAILY_COLUMNS = (
@@ -118,9 +119,9 @@ def with_key_resolution(records: DataFrame, key_rules: DataFrame) -> DataFrame:
     Only US records of layouts 3-5 are repaired.  A blank or placeholder code
     takes the name-matched override (a NULL county matches an empty one);
     otherwise a 4-character code gets its leading zero back.  The rule table
-    is small and fixed, so it is broadcast.
+    is small and fixed, so it is broadcast after a size check.
     """
-    overrides = F.broadcast(daily_overrides(key_rules).select(
+    overrides = broadcast_if_small(daily_overrides(key_rules).select(
         F.col("state").alias("o_state"), F.col("county").alias("o_county"),
         F.col("fips").alias("override_fips")))
     joined = records.join(

@@ -7,6 +7,7 @@ column; decoding the spreadsheet files themselves is left to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from caseatlas.operators.sizing import broadcast_if_small
 
 SUPPRESSED = "**"
 
@@ -62,11 +63,11 @@ def town_share_rows(towns: DataFrame, codes: DataFrame, check: bool = True) -> D
     """Town shares with the state code resolved by exact state name.
 
     ``codes`` is the (state_code, state_name) list of the census; it has one
-    row per state, so it is broadcast.
+    row per state, so it is broadcast after a size check.
     """
     if check:
         check_town_states(towns, codes)
-    resolved = towns.join(F.broadcast(codes), "state_name", "left")
+    resolved = towns.join(broadcast_if_small(codes), "state_name", "left")
     return resolved.select(
         "area_id", "state_code", "county_code", "township_code",
         F.col("town_name").alias("town_or_county_name"),

@@ -97,3 +97,23 @@ def test_key_diff_last_duplicate_wins(spark):
             for r in diff.key_diff(diff.feature_rows(left, "l"), diff.feature_rows(right, "r")).collect()}
     assert rows[("left", 1)] == ("matched", 5) and rows[("left", 2)] == ("keyless", None)
     assert rows[("right", 6)] == ("only_here", None) and rows[("right", 1)] == ("matched", 1)
+
+
+def test_every_area_selection_matches_the_listed_selection(spark):
+    # Ids spread over several two-character groups, a county and a metro sharing
+    # one id, short ids and a leading zero.
+    rows = [("county", g, f"Area {g}") for g in ("01001", "01003", "02010", "9", "10180", "36061", "00501")]
+    rows += [("metro", "10180", "Metro 10180"), ("metro", "35620", "Metro 35620")]
+    snap = spark.createDataFrame(rows, "area_kind string, geoid string, area_name string")
+    ids = sorted({g for _, g, _ in rows})
+    listed = {(r["area_kind"], r["geoid"]): r["position"] for r in ranking.select_areas(snap, ids).collect()}
+    every = {(r["area_kind"], r["geoid"]): r["position"] for r in ranking.select_every_area(snap).collect()}
+    assert every == listed
+    assert every[("county", "00501")] == 0 and every[("metro", "10180")] == every[("county", "10180")]
+
+
+def test_every_area_selection_is_empty_when_an_id_is_invalid(spark):
+    snap = spark.createDataFrame([("county", "01001"), ("county", "00000"), ("metro", "x1")],
+                                 "area_kind string, geoid string")
+    assert ranking.select_every_area(snap).count() == 0
+    assert ranking.select_areas(snap, ["01001", "00000"]).count() == 0
