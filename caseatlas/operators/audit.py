@@ -42,16 +42,24 @@ def census_keys(census: DataFrame) -> DataFrame:
 
 
 def matched_pairs(batch: DataFrame, census: DataFrame) -> DataFrame:
-    """Distinct (file_date, fips) of resolved batch records whose code is a census code."""
+    """Distinct (file_date, fips) of resolved batch records whose code is a census code.
+
+    Pairs are made distinct before the census lookup, so a code shared by
+    many records is collapsed map-side and never skews the join.
+    """
     resolved = batch.filter(~F.col("unresolved")).select("file_date", F.col("repaired_fips").alias("fips"))
-    return resolved.join(census.select("fips"), "fips", "left_semi").distinct()
+    return resolved.distinct().join(census.select("fips"), "fips", "left_semi")
 
 
 def positive_history(daily_rows: DataFrame, census: DataFrame) -> DataFrame:
-    """(fips, file_date, cases): the largest positive US count per census county and date."""
+    """(fips, file_date, cases): the largest positive US count per census county and date.
+
+    The maximum is taken before the census lookup, which filters on the
+    grouping key only, so the join sees one row per code and date.
+    """
     pos = daily_rows.filter((F.col("country") == "US") & (F.col("cases") > 0))
-    return (pos.join(census.select("fips"), "fips", "left_semi")
-            .groupBy("fips", "file_date").agg(F.max("cases").alias("cases")))
+    return (pos.groupBy("fips", "file_date").agg(F.max("cases").alias("cases"))
+            .join(census.select("fips"), "fips", "left_semi"))
 
 
 def absent_pairs(matched: DataFrame, census: DataFrame, calendar: DataFrame, size: int) -> DataFrame:
@@ -98,9 +106,12 @@ def unknown_keys(batch: DataFrame, census: DataFrame, key_rules: DataFrame) -> D
     rows = (batch.filter(~F.col("unresolved"))
             .select("file_date", F.col("repaired_fips").alias("fips"), "state", "county")
             .filter(~F.col("fips").between(lo, hi)))
-    rows = (rows.join(census.select("fips"), "fips", "left_anti")
-            .join(broadcast_if_small(ignored_codes(key_rules)), "fips", "left_anti"))
-    return rows.groupBy("file_date", "fips", "state", "county").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted first: the lookups filter on the grouping key, and a code shared
+    # by many records reaches them as one row per date and name.
+    counted = rows.groupBy("file_date", "fips", "state", "county").agg(F.count(F.lit(1)).alias("rows"))
+    return (counted.join(census.select("fips"), "fips", "left_anti")
+            .join(broadcast_if_small(ignored_codes(key_rules)), "fips", "left_anti")
+            .select("file_date", "fips", "state", "county", "rows"))
 
 
 def dropped_counties(absent_hist: DataFrame, census: DataFrame, key_rules: DataFrame) -> DataFrame:
@@ -165,11 +176,14 @@ def review_summary(dates: DataFrame, batch: DataFrame, census: DataFrame,
     """Per date: census keys, matched records and keys, unpadded codes and absent
     keys that never had cases."""
     resolved = batch.filter(~F.col("unresolved"))
-    in_census = resolved.join(census.select(F.col("fips").alias("repaired_fips")), "repaired_fips",
-                              "left_semi")
+    # Records are counted per code before the census lookup, so the join sees
+    # one row per date and code however many records share it.
+    per_key = resolved.groupBy("file_date", "repaired_fips").agg(F.count(F.lit(1)).alias("_rows"))
+    in_census = per_key.join(census.select(F.col("fips").alias("repaired_fips")), "repaired_fips",
+                             "left_semi")
     matched = in_census.groupBy("file_date").agg(
-        F.count(F.lit(1)).alias("matched_rows"),
-        F.count_distinct("repaired_fips").alias("matched_keys"))
+        F.sum("_rows").alias("matched_rows"),
+        F.count("repaired_fips").alias("matched_keys"))
     unpadded = resolved.groupBy("file_date").agg(F.count_if(F.length("fips") == 4).alias("unpadded"))
     never = (absent_hist.filter(F.col("last_date").isNull())
              .groupBy("file_date").agg(F.count(F.lit(1)).alias("absent_without_cases")))

@@ -104,11 +104,16 @@ def area_daily(metro_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
 
 
 def metro_drilldown(metros: DataFrame, members: DataFrame, spliced: DataFrame,
-                    cbsa_codes) -> DataFrame:
-    """Member counties of the chosen metros with their case rows, newest first."""
-    chosen = metros.filter(F.col("cbsa").isin([int(c) for c in cbsa_codes])).select("cbsa", "msa_name")
-    rows = (chosen.join(members.select("cbsa", "fips_stcou", "county_name"), "cbsa")
-            .join(spliced.select(F.col("fips").alias("fips_stcou"), "file_date", "cases", "deaths"),
-                  "fips_stcou"))
+                    cbsa_codes=None) -> DataFrame:
+    """Member counties of the chosen metros (all when ``cbsa_codes`` is None)
+    with their case rows, newest first."""
+    if cbsa_codes is not None:
+        metros = metros.filter(F.col("cbsa").isin([int(c) for c in cbsa_codes]))
+    chosen = metros.select("cbsa", "msa_name")
+    # The member list is broadcast when within the row bound, so case rows of
+    # a code shared by many places are never shuffled together.
+    counties = broadcast_if_small(chosen.join(members.select("cbsa", "fips_stcou", "county_name"), "cbsa"))
+    rows = counties.join(spliced.select(F.col("fips").alias("fips_stcou"), "file_date", "cases", "deaths"),
+                         "fips_stcou")
     return (rows.select("cbsa", "msa_name", "fips_stcou", "county_name", "file_date", "cases", "deaths")
             .orderBy("cbsa", "fips_stcou", F.desc("file_date")))

@@ -110,15 +110,7 @@ def area_daily(spark: SparkSession, folder: str) -> DataFrame:
 def metro_drilldown(spark: SparkSession, folder: str, cbsa_codes=None) -> DataFrame:
     """Member counties of chosen metros with daily rows; all metros when none are named."""
     chain = CaseChain(spark, folder)
-    metros = chain.metros
-    if cbsa_codes is not None:
-        metros = metros.filter(F.col("cbsa").isin([int(c) for c in cbsa_codes]))
-    rows = (metros.select("cbsa", "msa_name")
-            .join(chain.members.select("cbsa", "fips_stcou", "county_name"), "cbsa")
-            .join(chain.spliced.select(F.col("fips").alias("fips_stcou"), "file_date", "cases", "deaths"),
-                  "fips_stcou"))
-    return (rows.select("cbsa", "msa_name", "fips_stcou", "county_name", "file_date", "cases", "deaths")
-            .orderBy("cbsa", "fips_stcou", F.desc("file_date")))
+    return geography.metro_drilldown(chain.metros, chain.members, chain.spliced, cbsa_codes)
 
 
 # Series -----------------------------------------------------------------
