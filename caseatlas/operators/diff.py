@@ -9,21 +9,30 @@ matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 HISTORY_SUFFIX = "_history"
 DATE_HISTORY = "date_history"
 
 
+def _comparable(x: Column) -> Column:
+    """Text that is equal for equal JSON values: a number by its value as a
+    double (so ``1``, ``1.0`` and ``1e0`` agree), anything else as JSON."""
+    numeric = F.schema_of_variant(x).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    as_number = F.concat(F.lit("#"), F.try_variant_get(x, "$", "double").cast("string"))
+    return F.when(numeric, as_number).otherwise(F.to_json(x))
+
+
 def feature_rows(published: DataFrame, export_name: str) -> DataFrame:
-    """``line_no, key, props`` of one export; ``props`` maps names to JSON text."""
+    """``line_no, key, props`` of one export; ``props`` maps names to comparable
+    JSON text (see :func:`_comparable`)."""
     v = F.parse_json(F.col("feature"))
     key = F.coalesce(F.try_variant_get(v, "$.properties.id", "string"),
                      F.try_variant_get(v, "$.properties.GEOID", "string"))
     props = F.try_variant_get(v, "$.properties", "map<string,variant>")
     return (published.filter(F.col("export_name") == export_name)
             .select(F.col("line_no").cast("bigint").alias("line_no"), key.alias("key"),
-                    F.transform_values(props, lambda k, x: F.to_json(x)).alias("props")))
+                    F.transform_values(props, lambda k, x: _comparable(x)).alias("props")))
 
 
 def default_sides(published: DataFrame) -> tuple[str, str]:

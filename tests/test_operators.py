@@ -117,3 +117,15 @@ def test_every_area_selection_is_empty_when_an_id_is_invalid(spark):
                                  "area_kind string, geoid string")
     assert ranking.select_every_area(snap).count() == 0
     assert ranking.select_areas(snap, ["01001", "00000"]).count() == 0
+
+
+def test_property_diff_compares_numbers_by_value(spark):
+    def side(props):
+        return spark.createDataFrame(
+            [("e", i + 1, '{"properties":{"id":"k%d",%s}}' % (i, p)) for i, p in enumerate(props)],
+            "export_name string, line_no bigint, feature string")
+    left = ['"cases":100', '"cases":0.5', '"cases":"1"', '"cases":{"a":1}', '"cases":null']
+    right = ['"cases":1e2', '"cases":0.50', '"cases":1', '"cases":{"a":1}', '"cases":0']
+    lf, rf = diff.feature_rows(side(left), "e"), diff.feature_rows(side(right), "e")
+    found = {(r["key"], r["property"], r["kind"]) for r in diff.property_diff(lf, rf).collect()}
+    assert found == {("k2", "cases", "changed"), ("k4", "cases", "changed")}
