@@ -30,9 +30,12 @@ def county_capacity(hospitals: DataFrame) -> DataFrame:
 
     Utilization averages over hospitals reporting both utilization and
     licensed beds; it is NULL when none do or their beds sum to 0.  The
-    county and state names are those of the lowest ``objectid``.
+    county and state names both come from one hospital: the lowest
+    ``objectid`` among those naming both, else the lowest overall.
     """
-    names = F.min_by(F.struct("county_name", "state_name"), "objectid").alias("_names")
+    incomplete = F.col("county_name").isNull() | F.col("state_name").isNull()
+    names = F.min_by(F.struct("county_name", "state_name"),
+                     F.struct(incomplete, F.col("objectid"))).alias("_names")
     sums = _partial_sums(hospitals, ["fips"], extra=[names])
     return sums.select(
         "fips", F.col("_names.county_name").alias("county_name"),

@@ -11,8 +11,10 @@ WITH h AS (
     FROM hospitals
 )
 SELECT fips,
-       arg_min(county_name, objectid) AS county_name,
-       arg_min(state_name, objectid) AS state_name,
+       min_by({'c': county_name, 's': state_name},
+              {'incomplete': county_name IS NULL OR state_name IS NULL, 'id': objectid}).c AS county_name,
+       min_by({'c': county_name, 's': state_name},
+              {'incomplete': county_name IS NULL OR state_name IS NULL, 'id': objectid}).s AS state_name,
        CAST(count(*) AS BIGINT) AS num_hospitals,
        CAST(sum(lic) AS BIGINT) AS licensed_beds,
        CAST(sum(staffed) AS BIGINT) AS staffed_beds,
