@@ -2,7 +2,12 @@
 -- a county without case rows gets one row with no date.
 WITH counties AS (
     SELECT c.fips, c.county || ', ' || s.abbreviation AS area_name, c.pop_2018 AS population
-    FROM {{census_load}} c
+    FROM (
+        -- A county listed twice counts once: its smallest row.
+        SELECT DISTINCT ON (fips) * FROM {{census_load}}
+        ORDER BY fips, region NULLS FIRST, division NULLS FIRST, state_num NULLS FIRST,
+                 county_num NULLS FIRST, state NULLS FIRST, county NULLS FIRST, pop_2018 NULLS FIRST
+    ) c
     JOIN state_names s ON s.state_name = c.state
     WHERE c.county_num <> 0
 ),

@@ -2,8 +2,10 @@
 -- population and capacity; a metro with a member that never reports also gets one
 -- row with no date.
 WITH metros AS (
-    SELECT cbsa, name AS msa_name, kind AS msa_type, pop_2018
+    -- A metro listed twice counts once: its smallest row.
+    SELECT DISTINCT ON (cbsa) cbsa, name AS msa_name, kind AS msa_type, pop_2018
     FROM {{metro_hierarchy_load}} WHERE target = 'census_msa'
+    ORDER BY cbsa, msa_name NULLS FIRST, msa_type NULLS FIRST, pop_2018 NULLS FIRST
 ),
 members AS (
     SELECT DISTINCT cbsa, code AS fips
