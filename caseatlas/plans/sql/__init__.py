@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file reads the raw tables as views under their own
 names.  A file may use another query's result by writing its name in
 double braces, ``{{daily_report_load}}``; the loader puts that query's SQL
-there as a subquery.  Tests run the expanded text with DuckDB and compare
+there as a subquery.  Files whose names start with ``_`` are shared
+steps, used the same way but not queries themselves.  Tests run the expanded text with DuckDB and compare
 it with the Spark job.
 """
 
@@ -30,4 +31,4 @@ def reference_sql() -> dict[str, str]:
     for item in resources.files(__package__).iterdir():
         if item.name.endswith(".sql"):
             raw[item.name[:-4]] = item.read_text()
-    return {name: _expand(name, raw) for name in raw}
+    return {name: _expand(name, raw) for name in raw if not name.startswith("_")}

@@ -1,67 +1,6 @@
 -- Every record of the latest copy of each daily file with a known header, fields
 -- mapped by layout, counts read leniently and US county codes repaired.
-WITH copies AS (
-    SELECT file_path, fetched_at,
-           regexp_replace(max(CASE WHEN line_no = 1 THEN line END), '^\x{FEFF}', '') AS header
-    FROM report_lines
-    GROUP BY file_path, fetched_at
-),
-files AS (
-    SELECT c.file_path, c.fetched_at,
-           CASE c.header
-               WHEN 'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered' THEN 1
-               WHEN 'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered,Latitude,Longitude' THEN 2
-               WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key' THEN 3
-               WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incidence_Rate,Case-Fatality_Ratio' THEN 4
-               WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incident_Rate,Case_Fatality_Ratio' THEN 5
-           END AS layout,
-           CAST(try_strptime(substr(regexp_extract(c.file_path, '([^/]*)$', 1), 1, 10), '%m-%d-%Y') AS DATE)
-               AS file_date
-    FROM copies c
-    WHERE c.fetched_at = (SELECT max(l.fetched_at) FROM copies l WHERE l.file_path = c.file_path)
-),
-split AS (
-    SELECT f.file_date, f.layout,
-           list_transform(regexp_extract_all(',' || r.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                          lambda x: CASE WHEN x = '' THEN NULL
-                                    WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"')
-                                    ELSE x END) AS c
-    FROM report_lines r
-    JOIN files f ON f.file_path = r.file_path AND f.fetched_at = r.fetched_at
-    WHERE r.line_no > 1 AND f.layout IS NOT NULL
-),
-fields AS (
-    SELECT file_date, layout,
-           CASE WHEN layout >= 3 THEN c[1] END AS fips,
-           CASE WHEN layout >= 3 THEN c[2] END AS county,
-           CASE WHEN layout <= 2 THEN c[1] ELSE c[3] END AS state,
-           CASE WHEN layout <= 2 THEN c[2] ELSE c[4] END AS country,
-           CASE WHEN layout = 2 THEN c[7] WHEN layout >= 3 THEN c[6] END AS lat,
-           CASE WHEN layout = 2 THEN c[8] WHEN layout >= 3 THEN c[7] END AS long,
-           CASE WHEN layout <= 2 THEN c[3] ELSE c[5] END AS last_update_text,
-           CASE WHEN layout <= 2 THEN c[4] ELSE c[8] END AS cases_text,
-           CASE WHEN layout <= 2 THEN c[5] ELSE c[9] END AS deaths_text,
-           CASE WHEN layout <= 2 THEN c[6] ELSE c[10] END AS recovered_text,
-           CASE WHEN layout >= 3 THEN c[11] END AS active_text,
-           CASE WHEN layout >= 3 THEN c[12] END AS combined_key
-    FROM split
-),
-overrides AS (
-    SELECT state AS o_state, county AS o_county, min(fips) AS o_fips
-    FROM key_rules WHERE rule = 'daily_override'
-    GROUP BY state, county
-),
-resolved AS (
-    SELECT f.*, o.o_fips,
-           (f.country = 'US' AND f.layout >= 3) AS repairable,
-           (f.fips IS NULL OR f.fips = '90049') AS placeholder
-    FROM fields f
-    LEFT JOIN overrides o ON o.o_state = f.state AND o.o_county = coalesce(f.county, '')
-)
-SELECT file_date,
-       CASE WHEN repairable AND placeholder AND o_fips IS NOT NULL THEN o_fips
-            WHEN repairable AND NOT placeholder AND length(fips) = 4 THEN '0' || fips
-            ELSE fips END AS fips,
+SELECT file_date, repaired_fips AS fips,
        country, state, county, lat, long,
        CAST(CASE
            WHEN regexp_full_match(last_update_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -86,4 +25,4 @@ SELECT file_date,
                  AND isfinite(TRY_CAST(trim(active_text) AS DOUBLE))
             THEN TRY_CAST(trunc(TRY_CAST(trim(active_text) AS DOUBLE)) AS BIGINT) END AS active,
        combined_key
-FROM resolved
+FROM {{_daily_records}}
