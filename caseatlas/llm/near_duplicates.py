@@ -6,9 +6,9 @@ truncated logarithm. Equal sets are merged first; sketches that agree on a whole
 registers become candidates, the likelihood of both sketches rules out pairs that cannot
 reach the threshold, and the rest are compared on their full sets.
 
-Large groups of near copies are never expanded into all pairs: every band bucket first
-compares its members with one leader, and only members that are still in different
-components are compared with each other.
+Large groups of near copies never become a table of pairs: every band bucket compares its
+members with one leader, and what that leaves in different components is compared inside
+tasks, in blocks of bounded size, which return only the links that join components.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ RATE = 20.0
 MISSED = 1e-4
 # A pair is ruled out when the threshold is exp(-12) times as likely as the best estimate.
 LOG_LIKELIHOOD_GAP = 12.0
+# Members of a large bucket are compared in blocks of about this many shingles.
+BLOCK_SHINGLES = 1_000_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -132,13 +134,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _links_within(shingle_words: int, percent: int):
+    """Compares the members of one block pair of a bucket that are still in different components."""
+    def compare(group: pa.Table) -> pa.Table:
+        ids, side, component = (group.column(k).to_numpy() for k in ("doc_id", "side", "component_id"))
+        component, across = component.copy(), len(np.unique(side)) > 1
+        words, first = word_hashes(group.column("text").combine_chunks())
+        sets = [shingle_hashes(words[a:b], shingle_words) for a, b in zip(first[:-1], first[1:])]
+        sizes = np.array([len(s) for s in sets])
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        distinct, member = np.unique(np.concatenate(sets), return_inverse=True)
+        present, links = np.zeros(len(distinct), np.int32), []
+        for i in range(len(ids) - 1):
+            open_pairs = component[i + 1:] != component[i]
+            if across:
+                open_pairs &= side[i + 1:] != side[i]
+            if not open_pairs.any():
+                continue
+            present[member[at[i]:at[i + 1]]] = 1
+            shared = np.add.reduceat(present[member[at[i + 1]:]], at[i + 1:-1] - at[i + 1])
+            present[member[at[i]:at[i + 1]]] = 0
+            for j in np.flatnonzero(open_pairs & (100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared))) + i + 1:
+                if component[i] != component[j]:
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
 def _buckets(sets: DataFrame, width: int) -> DataFrame:
-    """One row (bucket, doc_id) for every band of a sketch, in buckets with at least two sets."""
+    """One row (bucket, doc_id, n_shingles, leader, members) for every band of a sketch, in
+    buckets with at least two sets; the leader is the bucket's smallest doc_id."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)),
                         lambda i: F.xxhash64(i, F.substring(F.col("sketch"), i * width + 1, F.lit(width))))
-    members = sets.select("doc_id", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    return members.join(shared, "bucket")
+    members = sets.select("doc_id", "n_shingles", F.explode(bands).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("leader"))
+    return members.join(shared.filter("members > 1"), "bucket")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,51 +189,30 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "distinct-sets")
     buckets = stored(_buckets(sets, band_width(percent)), "band-buckets")
-    members = buckets.select("doc_id").distinct()
     texts = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                   .join(members, "doc_id", "left_semi"), "candidate-texts")
-
-    links, groups, turn = None, None, 0
-    while True:
-        if groups is None:
-            labelled = buckets.withColumn("component_id", F.col("doc_id"))
-        else:
-            labelled = buckets.join(groups, "doc_id", "left").withColumn(
-                "component_id", F.coalesce("component_id", "doc_id"))
-        split = labelled.groupBy("bucket", "component_id").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("lead"))
-        open_buckets = split.groupBy("bucket").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("lead").alias("lead")
-        ).filter("n * n > within").withColumn("leader", F.col("lead.doc_id"))
-        open_buckets = stored(open_buckets.select("bucket", "leader", "n", "within"), "open-buckets")
-        left = open_buckets.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"),
-                                F.sum("n").alias("rows")).first()
-        if not left["pairs"]:
-            break
-        # Comparing all that is left at once is cheap when few members differ in component.
-        all_left = left["pairs"] <= 2 * left["rows"]
-        members = labelled.join(open_buckets.select("bucket", "leader"), "bucket")
-        if all_left:
-            other = members.select("bucket", F.col("doc_id").alias("b"), F.col("component_id").alias("other"))
-            pairs = members.withColumnRenamed("doc_id", "a").join(other, "bucket").filter("component_id < other")
-        else:
-            own = labelled.select("bucket", F.col("doc_id").alias("leader"), F.col("component_id").alias("led"))
-            pairs = (members.join(own, ["bucket", "leader"]).filter("component_id <> led")
-                     .withColumnRenamed("leader", "a").withColumnRenamed("doc_id", "b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        likely = stored(_plausible(pairs, sets, percent), "likely-pairs")
-        found = stored(_confirmed(likely, texts, shingle_words, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        if all_left:
-            break
-        turn += 1
-
-    keyed = sets.select("set_key", F.col("doc_id").alias("first_id"))
-    if groups is None:
-        keyed = keyed.withColumn("component_id", F.col("first_id"))
-    else:
-        keyed = keyed.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").withColumn(
-            "component_id", F.coalesce("component_id", "first_id"))
+                   .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+
+    led = buckets.filter("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    likely = stored(_plausible(led, sets, percent), "likely-pairs")
+    links = stored(_confirmed(likely, texts, shingle_words, percent), "links")
+    groups = connected_components(links)
+
+    # A bucket of two is settled by its leader; in others, what the leader left apart is compared.
+    labelled = buckets.filter("members > 2").join(groups, "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id"))
+    apart = labelled.groupBy("bucket").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("component_id").alias("least"),
+        F.max("component_id").alias("most")).filter("least < most").select("bucket", "blocks")
+    side = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    facing = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                         lambda other: F.struct(F.least("side", other), F.greatest("side", other)))
+    compared = (labelled.select("bucket", "doc_id", "component_id").join(apart, "bucket").withColumn("side", side)
+                .withColumn("facing", F.explode(facing)).join(texts, "doc_id")
+                .groupBy("bucket", "facing").applyInArrow(_links_within(shingle_words, percent), "a long, b long"))
+    groups = connected_components(links.union(stored(compared.distinct(), "links")))
+
+    keyed = sets.select("set_key", F.col("doc_id").alias("first_id")).join(
+        groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "first_id"))
     return rows.join(keyed, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
