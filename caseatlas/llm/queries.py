@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from caseatlas.llm.language_model import score_texts, train
 from caseatlas.llm.near_duplicates import near_duplicate_groups
 from caseatlas.sources.raw import read_raw
 
@@ -13,3 +14,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     doc_id of each group is kept."""
     groups = near_duplicate_groups(read_raw(spark, folder, "documents"), shingle_words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all texts with a bigram model that learns from nine tenths of them; the rest,
+    chosen by a hash of the doc_id, are held out."""
+    documents = read_raw(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scores = score_texts(documents, train(documents.filter(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "perplexity")
