@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseatlas.llm.language_model import score_texts, train
+from caseatlas.llm.mixing import taken_words
 from caseatlas.llm.near_duplicates import near_duplicate_groups
+from caseatlas.llm.sharding import shard_documents
+from caseatlas.llm.top_k import top_k
 from caseatlas.sources.raw import read_raw
 
 
@@ -24,3 +27,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_texts(documents, train(documents.filter(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "perplexity")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources at weights 5, 2, 1 takes."""
+    return taken_words(read_raw(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 16 shards by their doc_id, with the shard each takes among 17."""
+    documents = read_raw(spark, folder, "documents").select("doc_id", "text")
+    return shard_documents(documents).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", F.col("slot").cast("long"), "grown_shard")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth embedding, in
+    steps of 1/256 per component."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_raw(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
