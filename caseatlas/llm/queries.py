@@ -2,16 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from caseatlas.llm.decontamination import find_benchmark_passages
 from caseatlas.llm.language_model import score_texts, train
+from caseatlas.llm.license_scan import scan_licenses
 from caseatlas.llm.mixing import taken_words
 from caseatlas.llm.near_duplicates import near_duplicate_groups
+from caseatlas.llm.quality import score_quality, train_quality
+from caseatlas.llm.secret_scan import KINDS, scan_secrets
 from caseatlas.llm.sharding import shard_documents
 from caseatlas.llm.top_k import top_k
+from caseatlas.llm.toxicity import score_toxicity
 from caseatlas.sources.raw import read_raw
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is kept out of training: one in ``folds``, by a checksum of its doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """(doc_id, text, label) of the labelled documents that may be learned from."""
+    labels = read_raw(spark, folder, "labels").filter(~held_out(5)).select("doc_id", F.col(label).alias("label"))
+    return read_raw(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    scanned = scan_secrets(read_raw(spark, folder, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    return scanned.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS),
+                          F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model learned from four fifths of the labels."""
+    model = train_quality(labelled_documents(spark, folder, "quality"))
+    scores = score_quality(read_raw(spark, folder, "documents"), model)
+    return scores.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passage")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose three-word shingle sets overlap by 85 % or more; the smallest
     doc_id of each group is kept."""
@@ -19,14 +52,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all texts with a bigram model that learns from nine tenths of them; the rest,
-    chosen by a hash of the doc_id, are held out."""
-    documents = read_raw(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    scores = score_texts(documents, train(documents.filter(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                         "base_score", "score", "perplexity")
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity by its nearest examples among four fifths of the labels."""
+    scores = score_toxicity(read_raw(spark, folder, "documents"), labelled_documents(spark, folder, "toxic"))
+    return scores.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence that a document's sentences show, with the sentences and their place."""
+    return scan_licenses(read_raw(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth embedding, in
+    steps of 1/256 per component."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_raw(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +77,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return taken_words(read_raw(spark, folder, "documents"))
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with its place and number of edits."""
+    return find_benchmark_passages(read_raw(spark, folder, "documents"), read_raw(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all texts with a bigram model that learns from nine tenths of them."""
+    documents = read_raw(spark, folder, "documents")
+    scores = score_texts(documents, train(documents.filter(~held_out(10))))
+    return scores.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "perplexity")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into 16 shards by their doc_id, with the shard each takes among 17."""
     documents = read_raw(spark, folder, "documents").select("doc_id", "text")
@@ -41,12 +97,3 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", F.col("slot").cast("long"), "grown_shard")
-
-
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five vectors with the highest inner product for every fiftieth embedding, in
-    steps of 1/256 per component."""
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read_raw(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
-    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))

@@ -62,9 +62,14 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for each text the position of its first word (one more at the end)."""
-    data, offsets = text_bytes(texts)
+    return placed_words(*text_bytes(texts))[:2]
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, for the bytes of texts, with the byte at which every word starts."""
+    none = np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), np.empty(0, np.int64)
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return none
     inside = _IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -72,12 +77,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return none
     spans = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
     longest = 1 << int(spans.max()).bit_length()
     values = _BYTE_VALUE[data[starts[0]:]] * _powers(longest)[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
+    return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets), starts
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
