@@ -119,9 +119,13 @@ def taken_words(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = PASSES,
                     block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``documents`` as the mix takes them, whole and in its order: once for every
-    pass in which a block takes the document's first word. Blank texts are left out."""
-    placed = stored(place_documents(documents, weights, passes), "placed")
-    first = mix_blocks(placed.drop(*{"text", "lang", "n_chars"} & set(placed.columns)), block_words).filter("from_word = 0")
+    pass in which a block takes the document's first word. Blank texts are left out; all
+    other columns stay as they are, whatever their names."""
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "source")]
+    packed = documents.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in others) or [F.lit(0)]).alias("others"))
+    placed = stored(place_documents(packed, weights, passes), "placed")
+    first = mix_blocks(placed.drop("text", "others"), block_words).filter("from_word = 0")
     match = [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("source", "start", "size")]
-    return (placed.alias("d").join(first.alias("m"), match).select(*(f"d.{c}" for c in documents.columns), "m.slot", "m.start")
-            .repartitionByRange("slot", "start").sortWithinPartitions("slot", "start").drop("slot", "start"))
+    ordered = placed.alias("d").join(first.alias("m"), match).select("d.*", "m.slot").repartitionByRange(
+        "slot", "start").sortWithinPartitions("slot", "start")
+    return ordered.select(*(F.col(f"others.`{c}`") if c in others else F.col(c) for c in documents.columns))

@@ -82,20 +82,21 @@ class FormatAutomaton:
                 self.steps.append(step)
             level = [members for members, _ in following]
             depth += 1
-        scores = sorted(self.score(x) for x in examples)
-        self.typical = scores[len(scores) // 100] - 1.0 if scores else math.inf
+        # Per character, so that long credentials do not make short strings look likely.
+        scores = sorted(self.score(x) / (len(x) + 1) for x in examples)
+        self.typical = scores[len(scores) // 100] - 0.1 if scores else math.inf
 
     @staticmethod
     def _compatible(a: Counter, n: int, b: Counter, m: int) -> bool:
         bound = math.sqrt(0.5 * math.log(2 / ALPHA)) * (1 / math.sqrt(n) + 1 / math.sqrt(m))
         return all(abs(a[x] / n - b[x] / m) <= bound for x in {*a, *b})
 
-    def score(self, text: str, least: float = -math.inf) -> float:
-        """Log-likelihood of ``text``; minus infinity once it leaves the automaton or falls below ``least``."""
+    def score(self, text: str) -> float:
+        """Log-likelihood of ``text``; minus infinity once it leaves the automaton."""
         state, total = 0, 0.0
         for char in text:
             step = self.steps[state].get(char) if self.steps else None
-            if step is None or total < least:
+            if step is None:
                 return -math.inf
             state, total = step[0], total + step[1]
         return total + self.ends[state] if self.steps else -math.inf
@@ -150,9 +151,9 @@ def scan_secrets(documents: DataFrame, examples: int = EXAMPLES) -> DataFrame:
         found = [(start, kind, end) for start, kind, end, _ in base_spans(text)]
         taken = [(start, end) for start, _, end in found]
         for m in _CANDIDATE.finditer(text or ""):
-            best = max((f.score(m[0], f.typical) - f.typical for f in formats), default=-1.0)
-            if best >= 0 and not any(a < m.end() and m.start() < b for a, b in taken):
-                if max(f.score(m[0]) for f in formats) - ordinary.score(m[0]) >= MARGIN:
+            likely = max((x for f in formats if (x := f.score(m[0])) >= f.typical * (len(m[0]) + 1)), default=-math.inf)
+            if likely > -math.inf and likely - ordinary.score(m[0]) >= MARGIN:
+                if not any(a < m.end() and m.start() < b for a, b in taken):
                     found.append((m.start(), len(KINDS), m.end()))
         return [{"kind": (*KINDS, LEARNED)[kind], "start": start, "end": end} for start, kind, end in sorted(found)]
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseatlas.llm.examples import sample_examples
 from caseatlas.llm.storage import stored
+from caseatlas.llm.text_batches import shingle_hashes, slices, word_hashes
 
 # Labelled documents to learn from, and terms kept of them.
 EXAMPLES = 20_000
@@ -27,7 +28,7 @@ TERMS = 20_000
 NEIGHBOURS = 25
 STEM = 5
 # Chi-squared value with one degree of freedom that a term's link to the label must reach.
-DEPENDENCE = 30.0
+DEPENDENCE = 60.0
 BLOCK = 32
 # Votes, at distance zero, that the examples without any term add.
 PRIOR_VOTES = 0.5
@@ -43,6 +44,23 @@ def term_counts(text: str, terms: dict[str, int] | None = None) -> Counter:
     return Counter([w for w in words if w in terms] + [w for w in stems if w in terms])
 
 
+def without_copies(examples: DataFrame) -> DataFrame:
+    """One of the examples that share the smallest hash of their three-word runs.
+
+    Copies and near copies would otherwise lend their random words the label's weight.
+    """
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(batch.column(1)):
+                words, first = word_hashes(texts)
+                keys = [int(shingle_hashes(words[a:b], 3)[0] >> np.uint64(1)) if b > a else None for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([*(c.slice(start, len(texts)) for c in batch.columns), pa.array(keys, pa.int64())],
+                                                 ["doc_id", "text", "label", "key"])
+
+    keyed = examples.select("doc_id", "text", "label").mapInArrow(smallest, "doc_id long, text string, label int, key long")
+    return keyed.groupBy("key").agg(F.min(F.struct("doc_id", "label", "text")).alias("one")).select("one.*")
+
+
 def dependent_terms(examples: DataFrame, most: int = TERMS) -> list[tuple[str, int]]:
     """(term, documents with it) for the terms that depend most on the label."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +146,13 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, examples: int = EX
     """(doc_id, score, nearest) for every row of ``documents`` (doc_id, text), over its whole text.
 
     ``labelled`` holds doc_id, text and label (1: toxic); about ``examples`` of its rows are
-    learned from. The score is the share of toxic votes among the nearest examples, a vote
+    learned from, copies once. The score is the share of toxic votes among the nearest examples, a vote
     counting less the farther it is, with a small vote for the share of toxic examples that hold no
     term. A text without terms, and so an empty or null one, gets that share alone. ``nearest``
     lists the doc_ids of up to three closest examples as evidence. Without usable labels
     every score is 0.
     """
-    sample = stored(sample_examples(labelled, examples), "toxicity-examples")
+    sample = stored(without_copies(sample_examples(labelled, examples)), "toxicity-examples")
     terms, size = dependent_terms(sample), sample.count()
     vectors = Vectors(terms, size)
 
