@@ -84,7 +84,7 @@ class FormatAutomaton:
             depth += 1
         # Per character, so that long credentials do not make short strings look likely.
         scores = sorted(self.score(x) / (len(x) + 1) for x in examples)
-        self.typical = scores[len(scores) // 100] - 0.1 if scores else math.inf
+        self.typical = scores[len(scores) // 100] - 0.2 if scores else math.inf
 
     @staticmethod
     def _compatible(a: Counter, n: int, b: Counter, m: int) -> bool:

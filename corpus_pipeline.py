@@ -18,16 +18,16 @@ from caseatlas.llm.storage import stored
 from caseatlas.llm.toxicity import score_toxicity
 from caseatlas.sources.raw import read_raw
 
-ROW = F.xxhash64("doc_id", "text")
+ROW = "xxhash64(doc_id, text)"
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(ROW.alias("doc_id"), "text")
+    return documents.select(F.expr(ROW).alias("doc_id"), "text")
 
 
 def _without(documents: DataFrame, rows: DataFrame) -> DataFrame:
     """``documents`` less the rows that ``rows`` (doc_id) names by their key."""
-    return documents.join(rows.select(F.col("doc_id").alias("_row")).distinct(), ROW == F.col("_row"), "left_anti")
+    return documents.join(rows.select(F.col("doc_id").alias("_row")).distinct(), F.expr(ROW) == F.col("_row"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     rows that repeat both doc_id and text stay once."""
     groups = near_duplicate_groups(_keyed(documents))
     kept = _without(documents, groups.filter("doc_id <> component_id"))
-    return kept.withColumn("_row", ROW).dropDuplicates(["_row"]).drop("_row")
+    return kept.withColumn("_row", F.expr(ROW)).dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
