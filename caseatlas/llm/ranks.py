@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Rows that one task numbers at once, on average.
-ROWS_PER_BIN = 50_000
+ROWS_PER_BIN = 10_000
 
 
 def running_total(df: DataFrame, groups: list[str], order: list[Column], amount: Column, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ _PATTERNS = (
 _LEAST = (6, 20, 24)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 
-# Distinct values per kind, and ordinary strings, that the automata learn from.
+# Distinct values per kind, and long words, that are learned from.
 EXAMPLES = 2000
 # Chance that states with the same distribution are kept apart.
 ALPHA = 0.01
@@ -103,7 +103,7 @@ class FormatAutomaton:
 
 
 class OrdinaryText:
-    """Character pairs of ordinary strings, as the alternative to every format."""
+    """Character pairs of long words, as the alternative to every format."""
 
     def __init__(self, examples: list[str]):
         self.pairs, self.firsts = Counter(), Counter()
@@ -126,9 +126,8 @@ def learn_formats(documents: DataFrame, examples: int = EXAMPLES) -> tuple[list[
             for text in batch.column(0).to_pylist():
                 spans = base_spans(text)
                 found.update((kind, value) for _, kind, _, value in spans)
-                inside = {value for *_, value in spans}
-                if other := next((m[0] for m in _CANDIDATE.finditer(text or "") if m[0] not in inside), None):
-                    found.add((len(KINDS), other))
+                if word := next((m[0] for m in _CANDIDATE.finditer(text or "") if m[0].isalpha()), None):
+                    found.add((len(KINDS), word))
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()),
                                               pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
