@@ -16,17 +16,24 @@ DATE_HISTORY = "date_history"
 
 
 def _comparable(x: Column) -> Column:
-    """Text that is equal for equal JSON values: a number by its value as a
-    double (so ``1``, ``1.0`` and ``1e0`` agree), anything else as JSON."""
+    """Text that is equal for equal JSON values.
+
+    A number counts by its exact value (``1``, ``1.0`` and ``1e0`` agree, long
+    integers differ in their last digit), also within arrays and objects.
+    """
     numeric = F.schema_of_variant(x).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
-    as_number = F.concat(F.lit("#"), F.try_variant_get(x, "$", "double").cast("string"))
-    return F.when(numeric, as_number).otherwise(F.to_json(x))
+    double, exact = F.try_variant_get(x, "$", "double"), F.try_variant_get(x, "$", "decimal(38,12)")
+    as_number = F.when(exact.cast("double") == double, exact.cast("string")).otherwise(double.cast("string"))
+    # A whole number may be written with a fraction of zeros.
+    plain = F.regexp_replace(F.to_json(x), r"(?<=[\[,:])(-?\d+)\.0+(?=[,\]}])", "$1")
+    return F.when(numeric, F.concat(F.lit("#"), as_number)).otherwise(plain)
 
 
 def feature_rows(published: DataFrame, export_name: str) -> DataFrame:
     """``line_no, key, props`` of one export; ``props`` maps names to comparable
-    JSON text (see :func:`_comparable`)."""
-    v = F.parse_json(F.col("feature"))
+    JSON text (see :func:`_comparable`).  A feature that is no valid JSON, or
+    repeats a key, has neither key nor properties."""
+    v = F.try_parse_json(F.col("feature"))
     key = F.coalesce(F.try_variant_get(v, "$.properties.id", "string"),
                      F.try_variant_get(v, "$.properties.GEOID", "string"))
     props = F.try_variant_get(v, "$.properties", "map<string,variant>")

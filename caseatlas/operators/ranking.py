@@ -64,15 +64,11 @@ def select_every_area(snapshot: DataFrame) -> DataFrame:
     among the distinct ids: ids are ranked within groups sharing their first
     two characters (at most 1,000 five-digit ids share one), and each group
     is offset by the number of ids in the groups before it, taken from a
-    table with one row per group.  As for a user list, one id outside
-    1-99999 makes the whole list invalid and gives no rows.
+    table with one row per group.  Ids outside 1-99999 are left out.
     """
-    ids = snapshot.select("geoid").distinct()
     number = F.col("geoid").try_cast("decimal(38,0)")
     valid = F.col("geoid").rlike("^[0-9]+$") & number.isNotNull() & (number >= 1) & (number <= 99999)
-    if ids.filter(~F.coalesce(valid, F.lit(False))).limit(1).count() > 0:
-        return snapshot.limit(0).select(F.lit(0).alias("position"), *snapshot.columns)
-    ids = ids.withColumn("_group", F.substring("geoid", 1, 2))
+    ids = snapshot.select("geoid").distinct().filter(valid).withColumn("_group", F.substring("geoid", 1, 2))
     before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ids.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
                .select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))

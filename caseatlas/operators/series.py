@@ -158,21 +158,18 @@ def with_newest_static(series: DataFrame, columns) -> DataFrame:
                                for c in columns})
 
 
-def recent_increases(signed: DataFrame, calendar: DataFrame, position: int,
-                     size: int, n: int) -> DataFrame:
+def recent_increases(signed: DataFrame, position: int, size: int, n: int) -> DataFrame:
     """Each area's last ``min(n, size - 1)`` signed increases up to ``position``.
 
-    ``signed`` holds the series with ``signed_increase``; ``calendar`` is the
-    capped calendar of ``size`` dates.  Elements run oldest first; NULL,
-    negative or missing values are 0.  The per-area list is bounded by the
-    calendar cap, so collecting it per area is safe.
+    ``signed`` holds the series with ``signed_increase``; ``size`` is the
+    number of all report dates.  Elements run oldest first; NULL, negative or
+    missing values are 0.  An area's list holds at most ``n`` values.
     """
     k = min(n, max(size - 1, 0))
     top = position + k - 1
-    last_pos = size - 1
     on_date = signed.filter(F.col("position") == position).select(
         *AREA, "file_date", "population")
-    window = (signed.filter((F.col("position") >= position) & (F.col("position") <= min(top, last_pos)))
+    window = (signed.filter((F.col("position") >= position) & (F.col("position") <= top))
               .groupBy(*AREA)
               .agg(F.map_from_entries(F.collect_list(F.struct(
                   "position", F.greatest(F.coalesce("signed_increase", F.lit(0)), F.lit(0)))))
@@ -187,3 +184,25 @@ def recent_increases(signed: DataFrame, calendar: DataFrame, position: int,
         F.array_max("increases").alias("max_increase"),
         F.when(F.col("population") > 0, F.transform("increases", lambda x: x.cast("double") / scale))
         .alias("increases_per_10k"))
+
+
+def weekly_report(increases: DataFrame, newest) -> DataFrame:
+    """New cases and deaths per area and week of seven days, the newest ending on ``newest``.
+
+    ``increases`` is the gap-filled series with clamped increases.  The change compares the
+    daily mean of new cases with the previous week's: 1.0 when the area's first row lies in
+    that week, NULL when the area has no row in it or its mean is below 1.
+    """
+    week = F.floor(F.datediff(F.lit(newest), F.col("file_date")) / 7).cast("int")
+    rows = increases.withColumn("_week", week).groupBy(*AREA, "_week").agg(
+        F.max_by("area_name", "file_date").alias("area_name"), F.count(F.lit(1)).alias("days"),
+        F.sum("increase").cast("bigint").alias("new_cases"), F.sum("deaths_increase").cast("bigint").alias("new_deaths"))
+    older = Window.partitionBy(*AREA).orderBy(F.desc("_week"))
+    mean = F.col("new_cases") / F.col("days")
+    before = F.lag(mean).over(older)
+    change = (F.when(F.coalesce(F.lag("_week").over(older) != F.col("_week") + 1, F.lit(True)), None)
+              .when(F.row_number().over(older) == 2, F.lit(1.0))
+              .when(before >= 1, round_2(mean / before - 1)))
+    name = F.first("area_name").over(Window.partitionBy(*AREA).orderBy("_week"))
+    return rows.select(*AREA, name.alias("area_name"), F.date_sub(F.lit(newest), F.col("_week") * 7).alias("week_end"),
+                       "days", "new_cases", "new_deaths", change.alias("weekly_change"))

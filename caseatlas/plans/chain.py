@@ -42,15 +42,12 @@ class CaseChain:
         Later stages then plan against a small scan instead of the whole raw
         chain, every branch that needs the table reads it once, and a lost
         executor recomputes from the table rather than from the raw lines.
-        Without a checkpoint folder the frame is persisted instead.
+        The session must name a shared checkpoint folder.
         """
         from caseatlas.session import fresh_folder
         if not self.materialize_stages:
             return df
-        try:
-            path = fresh_folder(self.spark, name)
-        except RuntimeError:
-            return df.persist()
+        path = fresh_folder(self.spark, name)
         df.write.mode("error").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -63,9 +60,21 @@ class CaseChain:
     def report_lines(self) -> DataFrame:
         return self.raw("report_lines")
 
+    @cached_property
+    def accepted_files(self) -> DataFrame:
+        """The latest accepted file copies, stored: one row per path."""
+        return self.materialize("report-files", daily_reports.accepted_files(self.report_lines))
+
     @cached_property
     def daily_rows(self) -> DataFrame:
-        return daily_reports.daily_report_rows(self.report_lines, self.key_rules)
+        return daily_reports.typed_rows(daily_reports.with_key_resolution(
+            daily_reports.parse_records(self.report_lines, self.accepted_files), self.key_rules))
+
+    @cached_property
+    def daily_records(self) -> DataFrame:
+        """Parsed records with resolved keys, stored for jobs that audit them several ways."""
+        return self.materialize("daily-records", daily_reports.with_key_resolution(
+            daily_reports.parse_records(self.report_lines, self.accepted_files), self.key_rules))
 
     @cached_property
     def corrected_rows(self) -> DataFrame:
@@ -201,13 +210,16 @@ class CaseChain:
         return row["file_date"] if row else None
 
     def date_at(self, position: int):
-        row = self.calendar.filter(F.col("position") == position).select("file_date").first()
+        """The report date ``position`` dates before the newest; an error past the oldest."""
+        row = self.full_calendar.filter(F.col("position") == position).select("file_date").first()
+        if row is None and position:
+            raise ValueError(f"the report calendar has no position {position}")
         return row["file_date"] if row else None
 
     def position_of(self, date):
-        row = (self.calendar.filter(F.col("file_date") == F.lit(date).cast("date"))
+        row = (self.full_calendar.filter(F.col("file_date") == F.lit(date).cast("date"))
                .select("position").first())
         return row["position"] if row else None
 
     def calendar_size(self) -> int:
-        return self.calendar.count()
+        return self.full_calendar.count()

@@ -75,7 +75,7 @@ def backfill(spark: SparkSession, lines: DataFrame, key_rules: DataFrame, target
 def load_county_series(spark: SparkSession, series: DataFrame, key_rules: DataFrame, target: str) -> None:
     """Full refresh of the stored series feed."""
     rows = county_series.county_series_rows(series, key_rules)
-    write_table(rows.repartition("file_date"), target, "overwrite", partition_by=["file_date"])
+    write_table(rows.hint("rebalance", "file_date"), target, "overwrite", partition_by=["file_date"])
 
 
 def load_latest_series_date(spark: SparkSession, series: DataFrame, key_rules: DataFrame, target: str,

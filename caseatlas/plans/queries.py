@@ -15,6 +15,8 @@ from caseatlas.operators import series as ts
 from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_metrics
 from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.plans.chain import CaseChain
+from caseatlas.session import fresh_folder
+from caseatlas.sinks.tables import replace_stacked, replace_whole
 from caseatlas.sources import census, county_series, daily_reports, features, hospitals, labor
 
 AREA = list(ts.AREA)
@@ -36,14 +38,19 @@ def case_corrections(spark: SparkSession, folder: str, patches=rules.DEFAULT_COR
     return daily_reports.apply_corrections(CaseChain(spark, folder).daily_rows, patches)
 
 
-def county_series_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The county series feed with strict counts and code overrides."""
-    return CaseChain(spark, folder).series_rows
+def _replaced(spark: SparkSession, name: str, rows: DataFrame, target: str | None) -> DataFrame:
+    """Replace the whole table at ``target`` (by default a fresh folder) and return it."""
+    return replace_whole(rows, target or fresh_folder(spark, name))
 
 
-def census_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Census county and state-total rows with 5-character codes."""
-    return CaseChain(spark, folder).census
+def county_series_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the county series feed with strict counts and code overrides."""
+    return _replaced(spark, "county-series", CaseChain(spark, folder).series_rows, target)
+
+
+def census_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store census county and state-total rows with 5-character codes."""
+    return _replaced(spark, "census", CaseChain(spark, folder).census, target)
 
 
 def state_code_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,30 +58,38 @@ def state_code_list(spark: SparkSession, folder: str) -> DataFrame:
     return CaseChain(spark, folder).state_codes
 
 
-def metro_hierarchy_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Metro, division and both membership tables stacked by ``target``."""
-    return census.metro_hierarchy(CaseChain(spark, folder).delineation)
+def metro_hierarchy_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the metro, division and both membership tables, one folder each under
+    ``target``; returned stacked.  An unknown area type leaves the old tables as they are."""
+    chain = CaseChain(spark, folder)
+    rows = chain.materialize("metro-rows", census.metro_hierarchy(chain.delineation))
+    return replace_stacked(rows, target or fresh_folder(spark, "metro-hierarchy"),
+                           ("census_msa", "census_mdiv", "census_msa_counties", "census_mdiv_counties"))
 
 
-def hospital_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed hospital capacity list."""
-    return CaseChain(spark, folder).hospitals
+def hospital_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the typed hospital capacity list."""
+    return _replaced(spark, "hospitals", CaseChain(spark, folder).hospitals, target)
 
 
-def labor_area_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Labor areas and their county bridge stacked by ``target``."""
-    return labor.labor_area_tables(CaseChain(spark, folder).labor_sheet)
+def labor_area_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store labor areas and their county bridge, one folder each under ``target``; returned stacked."""
+    chain = CaseChain(spark, folder)
+    rows = chain.materialize("labor-rows", labor.labor_area_tables(chain.labor_sheet))
+    return replace_stacked(rows, target or fresh_folder(spark, "labor-areas"), ("bls_areas", "bls_area_counties"))
 
 
-def town_share_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Town shares with census state codes; fails on an unknown state name."""
+def town_share_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store town shares with census state codes; an unknown state name stops the job
+    before the old table is touched."""
     chain = CaseChain(spark, folder)
-    return labor.town_share_rows(chain.raw("town_shares"), chain.state_codes, check=True)
+    rows = labor.town_share_rows(chain.raw("town_shares"), chain.state_codes, check=True)
+    return _replaced(spark, "town-shares", rows, target)
 
 
-def employment_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Employment by labor area and occupation, suppressed counts NULL."""
-    return CaseChain(spark, folder).employment
+def employment_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store employment by labor area and occupation, suppressed counts NULL."""
+    return _replaced(spark, "employment", CaseChain(spark, folder).employment, target)
 
 
 def area_shape_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +201,14 @@ def recent_increases(spark: SparkSession, folder: str, date=None, n: int = rules
             *AREA, "file_date", F.array().cast("array<bigint>").alias("increases"),
             F.lit(None).cast("bigint").alias("max_increase"),
             F.array().cast("array<double>").alias("increases_per_10k"))
-    return ts.recent_increases(chain.increases, chain.calendar, position, size, n)
+    return ts.recent_increases(chain.increases, position, size, n)
+
+
+def area_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases and deaths per area and seven-day week, with the change in the daily mean of
+    new cases since the week before.  The newest week ends on the newest report date."""
+    chain = CaseChain(spark, folder)
+    return ts.weekly_report(chain.increases, chain.newest_date())
 
 
 # Bounds, packing and export ----------------------------------------------
@@ -226,17 +248,19 @@ def derived_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return _derived_bounds(CaseChain(spark, folder))
 
 
-def export_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    from caseatlas.sinks.export import metadata_row
+def export_metadata(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the metadata object of an export under ``out_folder``; return it as one row."""
+    from caseatlas.sinks.export import metadata_row, write_metadata
     chain = CaseChain(spark, folder)
     all_bounds = bounds.raw_bounds(_retained(chain, chain.filled)).unionByName(_derived_bounds(chain))
-    return metadata_row(chain.calendar, all_bounds)
+    row = chain.materialize("export-metadata", metadata_row(chain.calendar, all_bounds))
+    write_metadata(row, out_folder or fresh_folder(spark, "metadata"))
+    return row
 
 
 def area_export(spark: SparkSession, folder: str, out_folder: str | None = None,
                 overwrite: bool = False) -> DataFrame:
     """Write the dated feature files, the outline file and metadata; return the features."""
-    from caseatlas.session import fresh_folder
     from caseatlas.sinks.export import write_export
     chain = CaseChain(spark, folder)
     out_folder = out_folder or fresh_folder(spark, "area-export")
@@ -339,16 +363,19 @@ class ReviewInputs:
     """Shared pieces of the pre-load review of daily files.
 
     ``lines`` are raw report lines, ``history`` the loaded daily rows that
-    earlier reports are looked up in.
+    earlier reports are looked up in (by default the lines' own).  ``files`` and
+    ``records`` are the accepted copies and resolved records when already at hand.
     """
 
     def __init__(self, lines: DataFrame, key_rules: DataFrame, census_rows: DataFrame,
-                 history: DataFrame):
+                 history: DataFrame | None, files: DataFrame | None = None, records: DataFrame | None = None):
         from caseatlas.operators import audit
         self.key_rules = key_rules
-        self.files = daily_reports.accepted_files(lines)
-        records = daily_reports.parse_records(lines, self.files)
-        self.batch = audit.review_batch(daily_reports.with_key_resolution(records, key_rules))
+        self.files = daily_reports.accepted_files(lines) if files is None else files
+        if records is None:
+            records = daily_reports.with_key_resolution(daily_reports.parse_records(lines, self.files), key_rules)
+        history = daily_reports.typed_rows(records) if history is None else history
+        self.batch = audit.review_batch(records)
         self.calendar = audit.batch_calendar(self.files)
         self.dates = self.calendar.select("file_date")
         self.census = census_rows
@@ -371,7 +398,8 @@ class ReviewInputs:
 
     @classmethod
     def of(cls, chain: CaseChain) -> "ReviewInputs":
-        return cls(chain.report_lines, chain.key_rules, chain.census, chain.daily_rows)
+        return cls(chain.report_lines, chain.key_rules, chain.census, None, chain.accepted_files,
+                   chain.daily_records)
 
     def absent(self) -> DataFrame:
         from caseatlas.operators import audit
@@ -474,7 +502,6 @@ def review_table(findings: dict[str, DataFrame]) -> DataFrame:
 def daily_report_review(spark: SparkSession, folder: str, findings_folder: str | None = None) -> DataFrame:
     """Audit every daily file date in one job, store each finding table by file
     date, and return one summary row per date."""
-    from caseatlas.session import fresh_folder
     from caseatlas.sinks.tables import write_by_date
     findings = ReviewInputs.of(CaseChain(spark, folder)).findings()
     root = findings_folder or fresh_folder(spark, "daily-review")
@@ -617,15 +644,25 @@ def export_diff(spark: SparkSession, folder: str, left: str | None = None,
 
 
 def export_diff_report(spark: SparkSession, folder: str, left: str | None = None,
-                       right: str | None = None) -> DataFrame:
-    return export_diff(spark, folder, left, right)[0]
+                       right: str | None = None, summary_target: str | None = None) -> DataFrame:
+    """The findings of comparing two exports; their six counts are stored at ``summary_target``."""
+    findings, summary = export_diff(spark, folder, left, right)
+    replace_whole(summary, summary_target or fresh_folder(spark, "diff-summary"))
+    return findings
+
+
+def feature_outline_check(spark: SparkSession, folder: str) -> DataFrame:
+    """State outlines, of the area shapes and of every map release, whose code is no census state code."""
+    chain = CaseChain(spark, folder)
+    shapes = chain.raw("area_shapes").select(F.lit("area_shapes").alias("source"), "line_no", "feature")
+    releases = chain.raw("outline_releases").select(F.col("release").alias("source"), "line_no", "feature")
+    return features.unknown_outlines(shapes.unionByName(releases), chain.state_codes)
 
 
 # Stored tables ------------------------------------------------------------
 def daily_report_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load every accepted daily file into a date-partitioned table; return the table."""
     from caseatlas.plans.loads import DAILY_SCHEMA, load_daily_reports, read_stored
-    from caseatlas.session import fresh_folder
     chain = CaseChain(spark, folder)
     target = target or fresh_folder(spark, "daily-reports")
     load_daily_reports(spark, chain.report_lines, chain.key_rules, target)

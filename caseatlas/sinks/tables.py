@@ -8,24 +8,15 @@ dates they ask for.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseatlas.session import path_exists
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Tasks for a date-partitioned write: enough that dates spread over every core.
-
-    An explicit count keeps adaptive execution from folding the write into a
-    single task that would create every date folder alone.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism) * 4
-
-
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by=None) -> None:
     """Full refresh (``overwrite``) or ``append`` of a Parquet table."""
-    writer = df.write.mode(mode)
+    # Whatever the session's default, a full refresh leaves no old partition behind.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -45,12 +36,31 @@ def write_by_date(df: DataFrame, target: str) -> None:
 def read_table(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """A stored table, or an empty one of ``schema`` when it does not exist yet."""
     if path_exists(spark, target):
-        return spark.read.parquet(target)
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(target)
     if schema is None:
         raise FileNotFoundError(target)
     return spark.createDataFrame([], schema)
 
 
+def replace_whole(df: DataFrame, target: str) -> DataFrame:
+    """Replace the table at ``target`` by ``df`` and return what is stored."""
+    write_table(df, target)
+    return read_table(df.sparkSession, target, df.schema)
+
+
+def replace_stacked(rows: DataFrame, folder: str, names: tuple[str, ...]) -> DataFrame:
+    """Replace one table per name of the column ``target`` under ``folder``; return them stacked.
+
+    ``rows`` should be stored already, so that a fault in it stops the job
+    before any old table is touched.
+    """
+    out = None
+    for name in names:
+        part = replace_whole(rows.filter(F.col("target") == name), f"{folder.rstrip('/')}/{name}")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
                   dates_with_rows=None) -> None:
     """Replace the stored rows of every date in ``rows``, and empty ``dates`` that have none.
@@ -60,14 +70,14 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
     their rows.  ``dates_with_rows``, when the caller knows it from file
     metadata, lists the dates of ``dates`` that do have rows, so ``rows`` is
     computed once, by the write.  Without it ``rows`` is persisted for the
-    write and the date check; pass it for large inputs.  Rows are grouped
-    by date before writing, so each date is written by few tasks.  Rerunning
-    with the same input leaves the same table.
+    write and the date check; pass it for large inputs.  Rows are gathered
+    by date before writing, and a date too large for one task is split.
+    Rerunning with the same input leaves the same table.
     """
     cached = dates is not None and dates_with_rows is None
     if cached:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    (rows.repartition(write_parallelism(spark), "file_date").write.mode("overwrite")
+    (rows.hint("rebalance", "file_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return

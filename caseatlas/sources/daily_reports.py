@@ -40,13 +40,14 @@ def file_copies(lines: DataFrame) -> DataFrame:
     """One row per file copy ``(file_path, fetched_at)``: its header text
     (one leading byte-order mark removed), layout number and record count.
 
-    One partial aggregation over the lines; the result has one row per copy,
-    so everything built on it is small next to the lines.
+    Headers come from a scan of first lines only, and records are counted
+    without reading their text.  The result has one row per copy, so everything
+    built on it is small next to the lines.
     """
-    copies = lines.groupBy("file_path", "fetched_at").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("raw_header"),
-        F.count_if(F.col("line_no") > 1).alias("records"),
-    )
+    copy = ["file_path", "fetched_at"]
+    counts = lines.groupBy(*copy).agg(F.count_if(F.col("line_no") > 1).alias("records"))
+    headers = lines.filter(F.col("line_no") == 1).groupBy(*copy).agg(F.max("line").alias("raw_header"))
+    copies = counts.join(headers, copy, "left")
     header = strip_bom(F.col("raw_header"))
     return copies.select(
         "file_path", "fetched_at",
@@ -87,12 +88,13 @@ def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
 
     Keeps the text of the count columns (``*_text``) next to the layout so
     that audits can apply their own parsing rules.  No key repair is done.
+    A given ``files`` should be stored or persisted: it is broadcast when it is
+    small enough, so that the lines are not shuffled.
     """
-    files = accepted_files(lines) if files is None else files
+    files = accepted_files(lines) if files is None else broadcast_if_small(files)
     records = (lines.filter(F.col("line_no") > 1)
-               .join(files.select("file_path", "fetched_at", "layout", "file_date"),
-                     ["file_path", "fetched_at"])
-               .select("file_date", "layout", "file_path",
+               .join(files, ["file_path", "fetched_at"])
+               .select("file_date", "layout",
                        F.from_csv(F.col("line"), _RECORD_SCHEMA, _CSV_OPTIONS).alias("r")))
     r = F.col("r")
     old = F.col("layout") <= 2

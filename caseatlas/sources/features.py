@@ -30,3 +30,14 @@ def area_shape_rows(shapes: DataFrame) -> DataFrame:
 def split_outlines(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(area shapes, state outlines) of parsed shape rows."""
     return shapes.filter(~F.col("is_outline")), shapes.filter(F.col("is_outline"))
+
+
+def unknown_outlines(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """State outlines among ``rows`` (source, line_no, feature) whose GEOID is missing or no
+    ``state_code``, compared as text; every row is judged alone."""
+    feature = F.try_parse_json("feature")
+    field = lambda name: F.try_variant_get(feature, f"$.properties.{name}", "string")
+    outlines = rows.select("source", "line_no", field("GEOID").alias("geoid"), field("NAME").alias("name"),
+                           field("USE").alias("_use")).filter("_use = 'STATE_OUTLINE'").drop("_use")
+    return outlines.join(state_codes.select(F.col("state_code").alias("geoid")), "geoid", "left_anti").select(
+        "source", "line_no", "geoid", "name")

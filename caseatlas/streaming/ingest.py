@@ -66,8 +66,13 @@ class ReportIngest:
         if not dates:
             return
         current = self.landed_lines(dates)
-        history = read_stored(self.spark, self.target, DAILY_SCHEMA)
-        review = ReviewInputs(current, self.key_rules, self.census, history).persist()
+        accepted = daily_reports.accepted_files(current).persist()
+        records = daily_reports.with_key_resolution(
+            daily_reports.parse_records(current, accepted), self.key_rules).persist()
+        # Dates that arrive together see each other's rows, not what the target held of them.
+        history = read_stored(self.spark, self.target, DAILY_SCHEMA).filter(
+            ~F.col("file_date").isin(dates)).unionByName(daily_reports.typed_rows(records))
+        review = ReviewInputs(current, self.key_rules, self.census, history, accepted, records).persist()
         tables = {name: df.persist() for name, df in review.findings().items()}
         for name, df in tables.items():
             replace_dates(self.spark, df, f"{self.findings}/{name}", dates)
@@ -85,11 +90,14 @@ class ReportIngest:
                     .collect())
         chosen = sorted(r["file_date"] for r in per_date)
         if chosen:
-            rows = daily_reports.typed_rows(daily_reports.with_key_resolution(
-                daily_reports.parse_records(current, load_files), self.key_rules))
+            rows = daily_reports.typed_rows(records.join(load_files.select("file_date").distinct(), "file_date", "left_semi"))
             replace_dates(self.spark, rows, self.target, chosen,
                           dates_with_rows=[r["file_date"] for r in per_date if r["records"] > 0])
-        for df in tables.values():
+        # A date whose latest copies all have unknown headers has no rows any more.
+        rejected = sorted(set(dates) - {r["file_date"] for r in files.select("file_date").distinct().collect()})
+        if rejected:
+            replace_dates(self.spark, self.spark.createDataFrame([], DAILY_SCHEMA), self.target, rejected, dates_with_rows=[])
+        for df in (*tables.values(), records):
             df.unpersist()
         review.release()
 

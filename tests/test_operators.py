@@ -112,10 +112,10 @@ def test_every_area_selection_matches_the_listed_selection(spark):
     assert every[("county", "00501")] == 0 and every[("metro", "10180")] == every[("county", "10180")]
 
 
-def test_every_area_selection_is_empty_when_an_id_is_invalid(spark):
+def test_every_area_selection_leaves_invalid_ids_out(spark):
     snap = spark.createDataFrame([("county", "01001"), ("county", "00000"), ("metro", "x1")],
                                  "area_kind string, geoid string")
-    assert ranking.select_every_area(snap).count() == 0
+    assert [(r["position"], r["geoid"]) for r in ranking.select_every_area(snap).collect()] == [(0, "01001")]
     assert ranking.select_areas(snap, ["01001", "00000"]).count() == 0
 
 
