@@ -59,7 +59,8 @@ def load_daily_reports(spark: SparkSession, lines: DataFrame, key_rules: DataFra
     with_rows = [r["file_date"] for r in per_date if r["records"] > 0]
     rows = daily_reports.typed_rows(daily_reports.with_key_resolution(
         daily_reports.parse_records(lines, files), key_rules))
-    replace_dates(spark, rows, target, loaded, dates_with_rows=with_rows)
+    replace_dates(spark, rows, target, loaded, dates_with_rows=with_rows,
+                  largest_date=max([r["records"] for r in per_date], default=0))
     files.unpersist()
     return loaded
 

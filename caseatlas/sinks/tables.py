@@ -13,6 +13,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from caseatlas.session import path_exists
 
 
+# Rows of one date that a single task writes.
+ROWS_PER_TASK = 2_000_000
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a date-partitioned write: enough that dates spread over every core.
+
+    An explicit count keeps adaptive execution from folding the write into a
+    single task that would create every date folder alone.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism) * 4
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by=None) -> None:
     """Full refresh (``overwrite``) or ``append`` of a Parquet table."""
     # Whatever the session's default, a full refresh leaves no old partition behind.
@@ -62,7 +76,7 @@ def replace_stacked(rows: DataFrame, folder: str, names: tuple[str, ...]) -> Dat
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
-                  dates_with_rows=None) -> None:
+                  dates_with_rows=None, largest_date: int = 0) -> None:
     """Replace the stored rows of every date in ``rows``, and empty ``dates`` that have none.
 
     ``dates`` lists every date being reloaded (a date whose files hold no
@@ -71,13 +85,15 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
     metadata, lists the dates of ``dates`` that do have rows, so ``rows`` is
     computed once, by the write.  Without it ``rows`` is persisted for the
     write and the date check; pass it for large inputs.  Rows are gathered
-    by date before writing, and a date too large for one task is split.
-    Rerunning with the same input leaves the same table.
+    by date before writing; ``largest_date``, the most rows a date has, lets
+    dates that are too large for one task go to several.  Rerunning with the
+    same input leaves the same table.
     """
     cached = dates is not None and dates_with_rows is None
     if cached:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    (rows.hint("rebalance", "file_date").write.mode("overwrite")
+    split = F.pmod(F.xxhash64(*rows.columns), F.lit(largest_date // ROWS_PER_TASK + 1))
+    (rows.repartition(write_parallelism(spark), F.col("file_date"), split).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return

@@ -92,7 +92,8 @@ class ReportIngest:
         if chosen:
             rows = daily_reports.typed_rows(records.join(load_files.select("file_date").distinct(), "file_date", "left_semi"))
             replace_dates(self.spark, rows, self.target, chosen,
-                          dates_with_rows=[r["file_date"] for r in per_date if r["records"] > 0])
+                          dates_with_rows=[r["file_date"] for r in per_date if r["records"] > 0],
+                          largest_date=max(r["records"] for r in per_date))
         # A date whose latest copies all have unknown headers has no rows any more.
         rejected = sorted(set(dates) - {r["file_date"] for r in files.select("file_date").distinct().collect()})
         if rejected:
