@@ -3,7 +3,8 @@
 Candidates and queries are cut into blocks of bounded size. For each pair of blocks a task
 sorts the candidates along every dimension and walks the lists from the end that favours
 the query. It stops when even a vector with the best values left in every list could
-not reach the query's k-th score. The k best of all blocks are then ranked together.
+not reach the query's k-th score, or scores the whole block at once when the lists have led
+to a good part of it without that bound. The k best of all blocks are then ranked together.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 CANDIDATES = 8192
 QUERIES = 1024
 # List entries read before the first check; every further step reads as many as all before it.
-FIRST_DEPTH = 64
+FIRST_DEPTH = 8
+# Share of a block's candidates after which the rest are scored without walking on.
+MOST_READ = 0.125
 
 
 def threshold_top_k(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, own: int,
@@ -25,26 +28,29 @@ def threshold_top_k(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, ord
     ``order`` holds, per dimension, the candidates by rising value; the one with id ``own`` is
     left out. ``ids`` must be in order.
     """
-    used = np.flatnonzero(query)
-    lists = np.where((query > 0)[used, None], order[used, ::-1], order[used])
+    up, down, size = np.flatnonzero(query > 0), np.flatnonzero(query < 0), len(ids)
     seen = ids == own
     best_ids, best = np.empty(0, np.int64), np.empty(0)
     read, depth = 0, FIRST_DEPTH
-    while True:
-        depth = min(depth, len(ids))
-        fresh = np.zeros(len(ids), bool)
-        fresh[lists[:, read:depth].ravel() if len(used) and depth < len(ids) else slice(None)] = True
+    while depth < size and len(up) + len(down) and seen.sum() < MOST_READ * size:
+        fresh = np.zeros(size, bool)
+        fresh[order[up, size - depth:size - read]] = True
+        fresh[order[down, read:depth]] = True
         fresh = np.flatnonzero(fresh & ~seen)
         seen[fresh] = True
         best_ids, best = np.append(best_ids, ids[fresh]), np.append(best, vectors[fresh] @ query)
         top = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[top], best[top]
-        if depth == len(ids):
-            return best_ids, best
-        limit = query[used] @ vectors[lists[:, depth - 1], used]
+        limit = query[up] @ vectors[order[up, size - depth], up] + query[down] @ vectors[order[down, depth - 1], down]
         if len(best) == k and best[-1] > limit:
             return best_ids, best
         read, depth = depth, 2 * depth
+    scores = vectors @ query
+    rest = np.flatnonzero(ids != own)
+    if len(rest) > k:
+        rest = rest[scores[rest] >= np.partition(scores[rest], -k)[-k]]
+    top = rest[np.lexsort((ids[rest], -scores[rest]))[:k]]
+    return ids[top], scores[top]
 
 
 def _search(k: int):
@@ -53,7 +59,7 @@ def _search(k: int):
         if candidates.num_rows and queries.num_rows:
             ids, vectors = _matrix(candidates)
             asked, wanted = _matrix(queries)
-            order = np.argsort(vectors, axis=0, kind="stable").T
+            order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
             for q, query in zip(asked, wanted):
                 best, scores = threshold_top_k(query, ids, vectors, order, q, k)
                 out["query_id"].append(np.full(len(best), q))
