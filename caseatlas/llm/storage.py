@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from caseatlas.session import fresh_folder
 
@@ -16,12 +16,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def remove(spark: SparkSession, *frames: DataFrame) -> None:
-    """Delete tables that :func:`stored` made in this run and that nothing reads any more."""
-    jvm = spark.sparkContext._jvm
-    for df in frames:
-        for folder in {name.rpartition("/")[0] for name in df.inputFiles()}:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
