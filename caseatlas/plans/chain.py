@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from caseatlas import rules
 from caseatlas.operators import capacity, geography, series as ts
 from caseatlas.operators.ratios import display_ratio_columns, with_net_ratios
+from caseatlas.session import stored
 from caseatlas.sources import census, county_series, daily_reports, features, hospitals, labor
 from caseatlas.sources.raw import read_raw
 
@@ -44,12 +45,7 @@ class CaseChain:
         executor recomputes from the table rather than from the raw lines.
         The session must name a shared checkpoint folder.
         """
-        from caseatlas.session import fresh_folder
-        if not self.materialize_stages:
-            return df
-        path = fresh_folder(self.spark, name)
-        df.write.mode("error").parquet(path)
-        return self.spark.read.parquet(path)
+        return stored(df, name) if self.materialize_stages else df
 
     # Loaded tables -------------------------------------------------------
     @cached_property

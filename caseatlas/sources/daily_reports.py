@@ -8,7 +8,7 @@ the five known layouts; the other lines are CSV records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caseatlas.functions.parsing import (
     file_date_of_path, lenient_count, pad_county_code, parse_last_update, strip_bom,
@@ -27,6 +27,21 @@ _RECORD_SCHEMA = ", ".join(f"{name} string" for name in _FIELDS)
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
+def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all ``MM-DD-YYYY.csv`` files in ``folder`` and the folders in it, as raw input.
+
+    ``fetched_at`` is the time a file was last changed. Each file is read whole by one task,
+    which numbers its lines; blank lines are left out but keep their number.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*-*-*.csv")
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.posexplode(F.split("value", "\r\n|\r|\n")).alias("place", "line"))
+    return lines.filter(F.col("line") != "").select(
+        "file_path", "fetched_at", (F.col("place") + 1).alias("line_no"), "line")
+
+
 def layout_of(header: Column) -> Column:
     """Layout number 1-5 of an exact header line, else NULL."""
     expr = None
