@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseatlas.llm.shared_arrays import read_array, write_array
 from caseatlas.llm.text_batches import mix, slices, word_hashes
-from caseatlas.session import fresh_folder
+from caseatlas.session import fresh_folder, remove_at_exit
 
 # Tokens a task counts before it hands a block on, and text bytes behind one range of the model.
 BLOCK_TOKENS = 2_000_000
@@ -185,6 +185,7 @@ def train(documents: DataFrame) -> BigramModel:
     model = BigramModel(folder, bits, tuple(words), (), (), 0, 0, (), (), 0, 0.0)
     if not found:
         return model
+    remove_at_exit(spark, folder)
     starts = int(_word_ids(model, np.array([_START]))[1][0])
     tokens, distinct = sum(r["total"] for r in found.values()) - starts, offset - 1
 
