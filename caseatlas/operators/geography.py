@@ -50,19 +50,22 @@ def cases_by_county_day(spliced: DataFrame) -> DataFrame:
             .agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")))
 
 
+def named_counties(census: DataFrame, states: DataFrame) -> DataFrame:
+    """Census rows other than state totals whose state is in ``states``, with their display name."""
+    census = unique_by(census.filter(F.col("county_num") != 0), ["fips"])
+    states = unique_by(states, ["state_name"])
+    return (census.join(broadcast_if_small(states), census["state"] == states["state_name"])
+            .select("fips", F.concat_ws(", ", "county", "abbreviation").alias("area_name"),
+                    F.col("pop_2018").alias("population")))
+
+
 def county_daily(census: DataFrame, states: DataFrame, county_cases: DataFrame,
                  capacity: DataFrame) -> DataFrame:
     """Per county and date: cases, deaths, population and capacity.
 
-    Counties are census rows other than state totals whose state is in
-    ``states``.  A county with no case rows gets one row with a NULL date.
+    A county with no case rows gets one row with a NULL date.
     """
-    census = unique_by(census.filter(F.col("county_num") != 0), ["fips"])
-    states = unique_by(states, ["state_name"])
-    counties = (census.join(broadcast_if_small(states), census["state"] == states["state_name"])
-                .select("fips", F.concat_ws(", ", "county", "abbreviation").alias("area_name"),
-                        F.col("pop_2018").alias("population")))
-    rows = (counties.join(county_cases, "fips", "left")
+    rows = (named_counties(census, states).join(county_cases, "fips", "left")
             .join(capacity.select("fips", *CAPACITY_COLUMNS), "fips", "left"))
     return rows.select(
         F.lit("county").alias("area_kind"), F.col("fips").alias("geoid"),

@@ -21,12 +21,16 @@ from caseatlas.sources.raw import read_raw
 
 
 class CaseChain:
-    """Stages of the case pipeline over the raw tables in ``folder``."""
+    """Stages of the case pipeline over the raw tables in ``folder``.
+
+    With ``daily_rows``, an already loaded daily table, the raw report lines are not parsed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, corrections=rules.DEFAULT_CORRECTIONS,
                  cutover: str = rules.SERIES_CUTOVER, max_history: int = rules.MAX_HISTORY,
-                 materialize_stages: bool = True):
+                 materialize_stages: bool = True, daily_rows: DataFrame | None = None):
         self.spark = spark
+        self.stored_daily_rows = daily_rows
         self.materialize_stages = materialize_stages
         self.folder = folder
         self.corrections = corrections
@@ -63,6 +67,8 @@ class CaseChain:
 
     @cached_property
     def daily_rows(self) -> DataFrame:
+        if self.stored_daily_rows is not None:
+            return self.stored_daily_rows
         return daily_reports.typed_rows(daily_reports.with_key_resolution(
             daily_reports.parse_records(self.report_lines, self.accepted_files), self.key_rules))
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from caseatlas.session import stored
 from caseatlas.sinks.tables import read_table, replace_dates, write_table
 from caseatlas.sources import county_series, daily_reports
 
@@ -65,6 +66,17 @@ def load_daily_reports(spark: SparkSession, lines: DataFrame, key_rules: DataFra
     return loaded
 
 
+def load_report_folder(spark: SparkSession, source: str, key_rules: DataFrame, target: str) -> DataFrame:
+    """Load daily ``.csv`` files, one file or a folder of them, and replace their dates in ``target``.
+
+    Files of one date add up.  Returns the files that loaded nothing because their header
+    is unknown, with that header.
+    """
+    lines = stored(daily_reports.read_report_folder(spark, source), "report-text")
+    load_daily_reports(spark, lines, key_rules, target)
+    return daily_reports.check_headers(lines).filter(~F.col("accepted")).select("file_path", "header", "records")
+
+
 def backfill(spark: SparkSession, lines: DataFrame, key_rules: DataFrame, target: str,
              dates=None, start=None, end=None) -> list:
     """Reload a list of dates or an inclusive range in one job; other dates stay."""
@@ -95,8 +107,7 @@ def load_latest_series_date(spark: SparkSession, series: DataFrame, key_rules: D
     newest = rows.agg(F.max("file_date").alias("d")).first()["d"]
     if newest is None:
         return "empty"
-    stored = read_stored(spark, target, SERIES_SCHEMA)
-    present = stored.filter(F.col("file_date") == F.lit(newest)).limit(1).count() > 0
+    present = read_stored(spark, target, SERIES_SCHEMA).filter(F.col("file_date") == F.lit(newest)).limit(1).count() > 0
     if present and not reload:
         return "skipped"
     replace_dates(spark, rows.filter(F.col("file_date") == F.lit(newest)), target, [newest])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseatlas import rules
-from caseatlas.operators import bounds, capacity, geography, growth, packing, ranking
+from caseatlas.operators import bounds, capacity, geography, growth, packing, ranking, reconciliation
 from caseatlas.operators import series as ts
 from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_metrics
 from caseatlas.operators.sizing import broadcast_if_small
@@ -258,16 +258,20 @@ def export_metadata(spark: SparkSession, folder: str, out_folder: str | None = N
     return row
 
 
-def area_export(spark: SparkSession, folder: str, out_folder: str | None = None,
-                overwrite: bool = False) -> DataFrame:
-    """Write the dated feature files, the outline file and metadata; return the features."""
+def export_areas(chain: CaseChain, out_folder: str, overwrite: bool) -> tuple[DataFrame, str]:
+    """Write the dated feature files, the outline file and metadata; return the features and
+    the folder they were written to."""
     from caseatlas.sinks.export import write_export
-    chain = CaseChain(spark, folder)
-    out_folder = out_folder or fresh_folder(spark, "area-export")
     _, outlines = features.split_outlines(chain.shapes)
     all_bounds = bounds.raw_bounds(_retained(chain, chain.filled)).unionByName(_derived_bounds(chain))
     feats = _features(chain)
-    write_export(spark, feats, outlines, chain.calendar, all_bounds, out_folder, overwrite)
+    return feats, write_export(chain.spark, feats, outlines, chain.calendar, all_bounds, out_folder, overwrite)
+
+
+def area_export(spark: SparkSession, folder: str, out_folder: str | None = None,
+                overwrite: bool = False) -> DataFrame:
+    """Write the dated feature files, the outline file and metadata; return the features."""
+    feats, _ = export_areas(CaseChain(spark, folder), out_folder or fresh_folder(spark, "area-export"), overwrite)
     return feats.select("geoid", "area_kind", "properties", "geometry")
 
 
@@ -659,6 +663,32 @@ def feature_outline_check(spark: SparkSession, folder: str) -> DataFrame:
     return features.unknown_outlines(shapes.unionByName(releases), chain.state_codes)
 
 
+# Comparisons between case sources -------------------------------------------
+def feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Both case feeds side by side per county code and date, before and after the cutover."""
+    chain = CaseChain(spark, folder)
+    return reconciliation.feed_comparison(chain.corrected_rows, chain.series_rows)
+
+
+def state_case_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each state's reported cases reach the county and metro tables, per date."""
+    chain = CaseChain(spark, folder)
+    return reconciliation.state_case_attribution(chain.spliced, chain.census, chain.states, chain.metros, chain.members)
+
+
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each republished daily file changed against its previous copy."""
+    chain = CaseChain(spark, folder)
+    copies = chain.materialize("report-copies", daily_reports.republished_copies(chain.report_lines))
+    return reconciliation.report_revisions(chain.report_lines, chain.key_rules, copies)
+
+
+def published_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of earlier map exports that today's series no longer shows."""
+    chain = CaseChain(spark, folder)
+    return reconciliation.published_restatements(chain.raw("published_features"), chain.full_calendar, chain.filled)
+
+
 # Stored tables ------------------------------------------------------------
 def daily_report_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load every accepted daily file into a date-partitioned table; return the table."""

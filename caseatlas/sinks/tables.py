@@ -75,6 +75,13 @@ def replace_stacked(rows: DataFrame, folder: str, names: tuple[str, ...]) -> Dat
     return out
 
 
+def gathered_by_date(rows: DataFrame, largest_date: int = 0) -> DataFrame:
+    """``rows`` with each date in one task, or in several if ``largest_date``, the most rows a
+    date has, is too large for one."""
+    split = F.pmod(F.xxhash64(*rows.columns), F.lit(largest_date // ROWS_PER_TASK + 1))
+    return rows.repartition(write_parallelism(rows.sparkSession), F.col("file_date"), split)
+
+
 def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
                   dates_with_rows=None, largest_date: int = 0) -> None:
     """Replace the stored rows of every date in ``rows``, and empty ``dates`` that have none.
@@ -92,8 +99,7 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
     cached = dates is not None and dates_with_rows is None
     if cached:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    split = F.pmod(F.xxhash64(*rows.columns), F.lit(largest_date // ROWS_PER_TASK + 1))
-    (rows.repartition(write_parallelism(spark), F.col("file_date"), split).write.mode("overwrite")
+    (gathered_by_date(rows, largest_date).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return

@@ -8,7 +8,7 @@ the five known layouts; the other lines are CSV records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from caseatlas.functions.parsing import (
     file_date_of_path, lenient_count, pad_county_code, parse_last_update, strip_bom,
@@ -28,12 +28,12 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of all ``MM-DD-YYYY.csv`` files in ``folder`` and the folders in it, as raw input.
+    """Lines of one file, or of all files in ``folder`` at any depth, whose names end in ``.csv``, as raw input.
 
     ``fetched_at`` is the time a file was last changed. Each file is read whole by one task,
     which numbers its lines; blank lines are left out but keep their number.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*-*-*.csv")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
@@ -98,23 +98,39 @@ def accepted_files(lines: DataFrame) -> DataFrame:
             .withColumn("file_date", file_date_of_path(F.col("file_path"))))
 
 
-def parse_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def republished_copies(lines: DataFrame) -> DataFrame:
+    """Accepted copies of the files that were fetched more than once.
+
+    ``previous`` and ``following`` are the fetch times of the same file's accepted copies
+    before and after; copies with an unknown header count as never fetched.
+    """
+    in_order = Window.partitionBy("file_path").orderBy("fetched_at")
+    copies = file_copies(lines).filter(F.col("layout").isNotNull())
+    return copies.select(
+        "file_path", "fetched_at", "layout", file_date_of_path("file_path").alias("file_date"),
+        F.lag("fetched_at").over(in_order).alias("previous"),
+        F.lead("fetched_at").over(in_order).alias("following"),
+    ).filter("previous is not null or following is not null")
+
+
+def parse_records(lines: DataFrame, files: DataFrame | None = None,
+                  keep: tuple[str, ...] = ("file_date", "layout")) -> DataFrame:
     """Records of the accepted latest file copies, split into named text fields.
 
     Keeps the text of the count columns (``*_text``) next to the layout so
     that audits can apply their own parsing rules.  No key repair is done.
     A given ``files`` should be stored or persisted: it is broadcast when it is
-    small enough, so that the lines are not shuffled.
+    small enough, so that the lines are not shuffled.  ``keep`` names the columns of
+    ``files`` that every record carries; key repair needs ``layout``.
     """
     files = accepted_files(lines) if files is None else broadcast_if_small(files)
     records = (lines.filter(F.col("line_no") > 1)
                .join(files, ["file_path", "fetched_at"])
-               .select("file_date", "layout",
-                       F.from_csv(F.col("line"), _RECORD_SCHEMA, _CSV_OPTIONS).alias("r")))
+               .select(*keep, F.from_csv(F.col("line"), _RECORD_SCHEMA, _CSV_OPTIONS).alias("r")))
     r = F.col("r")
     old = F.col("layout") <= 2
     return records.select(
-        "file_date", "layout",
+        *keep,
         F.when(~old, r["c0"]).alias("fips"),
         F.when(~old, r["c1"]).alias("county"),
         F.when(old, r["c0"]).otherwise(r["c2"]).alias("state"),
