@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caseatlas.operators import bounds, geography, packing, workforce
 from caseatlas.operators.ratios import with_metrics
 from caseatlas.plans import queries
-from caseatlas.plans.loads import DAILY_SCHEMA, load_daily_reports, read_stored
+from caseatlas.plans.loads import DAILY_SCHEMA, load_daily_reports, load_report_folder, read_stored
 from caseatlas.rules import REPORT_LAYOUTS
 from caseatlas.sources.daily_reports import read_report_folder
 from tests.helpers import area_rows
@@ -28,13 +28,24 @@ def test_folder_of_daily_files(spark, scratch):
     folder.mkdir(parents=True)
     record = "01001,Place,Alabama,US,2020-04-01 22:00:00,,,5,1,0,0,x,,"
     (folder / "04-01-2020.csv").write_bytes(f"﻿{REPORT_LAYOUTS[3]}\r\n{record}\r\n\r\n{record}".encode())
-    (folder / "notes.csv").write_text("not a report\n")
+    (folder / "notes.txt").write_text("not a report\n")
     lines = read_report_folder(spark, f"{scratch}/reports")
     assert rows_of(lines.select("line_no", "line")) == [(1, "﻿" + REPORT_LAYOUTS[3]), (2, record), (4, record)]
     rules = spark.createDataFrame([], "rule string, state string, county string, fips string")
     load_daily_reports(spark, lines, rules, f"{scratch}/t")
-    loaded = read_stored(spark, f"{scratch}/t", DAILY_SCHEMA).select("file_date", "fips", "cases", "deaths")
-    assert rows_of(loaded) == [(dt.date(2020, 4, 1), "01001", 5, 1)] * 2
+    loaded = lambda: rows_of(read_stored(spark, f"{scratch}/t", DAILY_SCHEMA).select("file_date", "fips", "cases", "deaths"))
+    assert loaded() == [(dt.date(2020, 4, 1), "01001", 5, 1)] * 2
+
+    # A second folder adds to the date, an unknown header is reported, and one file may be loaded alone.
+    other = pathlib.Path(scratch, "reports", "south")
+    other.mkdir()
+    (other / "04-01-2020.csv").write_text(f"{REPORT_LAYOUTS[3]}\n{record}\n")
+    (other / "04-02-2020.csv").write_text("City,Count\nA,1\n")
+    rejected = load_report_folder(spark, f"{scratch}/reports", rules, f"{scratch}/t")
+    assert [(r["file_path"][-14:], r["header"], r["records"]) for r in rejected.collect()] == [("04-02-2020.csv", "City,Count", 1)]
+    assert loaded() == [(dt.date(2020, 4, 1), "01001", 5, 1)] * 3
+    load_report_folder(spark, f"{other}/04-01-2020.csv", rules, f"{scratch}/t")
+    assert loaded() == [(dt.date(2020, 4, 1), "01001", 5, 1)]
 
 
 def test_area_export_reads_back(spark, small_folder, scratch):
