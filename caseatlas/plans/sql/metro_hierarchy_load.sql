@@ -19,7 +19,7 @@ FROM d WHERE lsad = 'Metropolitan Division'
 UNION ALL
 SELECT * FROM members
 UNION ALL
-SELECT 'census_msa_counties', 39300, NULL, '90044', 'Unassigned', NULL, CAST(1 AS BIGINT)
+SELECT 'census_msa_counties', 39300, NULL, '90044', 'Rhode Island Unassigned', NULL, CAST(1 AS BIGINT)
 WHERE NOT EXISTS (SELECT 1 FROM members WHERE cbsa = 39300 AND code = '90044')
 UNION ALL
 SELECT 'census_mdiv_counties', cbsa, mdiv, stcou, name, NULL, pop_2018

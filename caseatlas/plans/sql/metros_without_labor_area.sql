@@ -14,7 +14,7 @@ listed AS (
 members AS (
     SELECT * FROM listed
     UNION ALL
-    SELECT 39300, '90044', 'Unassigned', CAST(1 AS BIGINT)
+    SELECT 39300, '90044', 'Rhode Island Unassigned', CAST(1 AS BIGINT)
     WHERE NOT EXISTS (SELECT 1 FROM listed WHERE cbsa = 39300 AND fips_stcou = '90044')
 ),
 beds AS (

@@ -34,7 +34,7 @@ SERIES_CUTOVER = "2020-03-22"
 DEFAULT_CORRECTIONS = (("12091", "2020-04-13", "cases", 103),)
 
 # Pseudo-counties added to metro membership: (cbsa, code, name, population).
-EXTRA_METRO_MEMBERS = ((39300, "90044", "Unassigned", 1),)
+EXTRA_METRO_MEMBERS = ((39300, "90044", "Rhode Island Unassigned", 1),)
 
 # Labor area types by code.
 LABOR_AREA_TYPES = (("4", "MSA"), ("6", "Non-metropolitan area"))
