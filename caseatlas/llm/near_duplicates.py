@@ -173,6 +173,14 @@ def _buckets(sets: DataFrame, width: int) -> DataFrame:
     return members.join(shared.filter("members > 1"), "bucket")
 
 
+def _same_documents(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the sets of rows that repeat a doc_id with other texts."""
+    rows = rows.filter("doc_id is not null and set_key is not null").select(F.col("doc_id").alias("a"), "set_key")
+    repeated = rows.groupBy("a").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).filter("least < most")
+    return rows.join(repeated.select("a"), "a").join(
+        sets.select("set_key", F.col("doc_id").alias("b")), "set_key").select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per row of ``documents`` (doc_id, text).
 
@@ -194,7 +202,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     led = buckets.filter("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     likely = stored(_plausible(led, sets, percent), "likely-pairs")
-    links = stored(_confirmed(likely, texts, shingle_words, percent), "links")
+    links = stored(_confirmed(likely, texts, shingle_words, percent).union(_same_documents(rows, sets)), "links")
     groups = connected_components(links)
 
     # A bucket of two is settled by its leader; in others, what the leader left apart is compared.

@@ -94,6 +94,13 @@ def test_near_duplicate_groups_match_all_pairs(spark, size, percent):
     assert got == {k: (len(s), root(k)) for k, s in enumerate(sets)}
 
 
+def test_texts_of_one_document_share_its_group(spark):
+    a, b, c = (" ".join(prose(k, 60)) for k in range(3))
+    rows = spark.createDataFrame([(5, a), (5, b), (5, b), (3, a), (1, b), (4, c), (7, c), (5, None)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_shingles"] > 0, r["component_id"]) for r in near_duplicate_groups(rows).collect())
+    assert got == [(1, True, 1), (3, True, 1), (4, True, 4), (5, False, 5), (5, True, 1), (5, True, 1), (5, True, 1), (7, True, 4)]
+
+
 def test_sketch_likelihood_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(3)
     pool = rng.integers(0, 1 << 63, 4000, dtype=np.uint64) * np.uint64(2)
