@@ -1,7 +1,8 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences, each is normalised (lower case, single spaces, no
-punctuation at its ends) and looked up among known licence sentences. The sequence of
+A text is cut at the ends of sentences and lines. Runs of neighbouring pieces are normalised
+(lower case, single spaces, no punctuation at the ends) and looked up among known licence
+sentences, which may wrap over lines or hold a full stop or colon themselves. The sequence of
 identifiers is then matched against ordered rules: a rule names the sentences that must
 follow one another, others may lie between, and longer rules go first.
 """
@@ -84,7 +85,7 @@ RULES = (
     (("mpl-header",), "MPL-2.0"),
 )
 
-_SENTENCE = re.compile(r"\S(?:.*?(?:[.!?:](?=\s|$)|(?=\n\s*\n)|$))", re.DOTALL)
+_PIECE = re.compile(r"\S.*?(?:[.!?:](?=\s|$)|$)", re.MULTILINE)
 _HINT = re.compile(r"licen[cs]e|permission|redistribut|free software|in the hope", re.IGNORECASE)
 _MARKS = " \t\r\n\f\v.,;:*#/-"
 
@@ -92,7 +93,7 @@ _MARKS = " \t\r\n\f\v.,;:*#/-"
 def normalised(sentence: str) -> str:
     """Lower case, one space between words, no comment marks or punctuation at the ends."""
     return " ".join(w for w in sentence.lower().replace("“", '"').replace("”", '"').split()
-                    if w.strip("*#/")).strip(_MARKS)
+                    if w.strip("*#/<>!%;-")).strip(_MARKS)
 
 
 def known_sentences() -> dict[str, str]:
@@ -126,12 +127,30 @@ def recognise(found: list[tuple[str, int, int]]) -> list[tuple[str, list[str], i
     return sorted(out, key=lambda x: (x[2], x[3], x[0]))
 
 
-def sentences(text: str) -> Iterator[tuple[str, int, int]]:
-    """Sentences of the paragraphs that speak of licensing, with their places in the text."""
-    for line in re.finditer(r"(?:[^\n]+\n?)+", text):
-        if _HINT.search(line[0]):
-            for m in _SENTENCE.finditer(line[0]):
-                yield m[0], line.start() + m.start(), line.start() + m.end()
+def beginnings(known: dict[str, str]) -> set[str]:
+    """The first words of every known sentence, for each number of words."""
+    return {normalised(" ".join(words[:k])) for words in map(str.split, known) for k in range(1, len(words) + 1)}
+
+
+def identified(text: str, known: dict[str, str], begun: set[str]) -> Iterator[tuple[str, int, int]]:
+    """(identifier, start, end) of the known sentences in ``text``, the longest from each place."""
+    for paragraph in re.finditer(r"(?:[^\n]+\n?)+", text):
+        if not _HINT.search(paragraph[0]):
+            continue
+        pieces = [m.span() for m in _PIECE.finditer(text, *paragraph.span())]
+        k = 0
+        while k < len(pieces):
+            start, best, after = pieces[k][0], None, k + 1
+            for j in range(k, len(pieces)):
+                words = normalised(text[start:pieces[j][1]])
+                if words not in begun:
+                    break
+                # A piece of comment marks alone adds no words and does not belong to the sentence.
+                if words in known and (best is None or known[words] != best[0]):
+                    best, after = (known[words], start, pieces[j][1]), j + 1
+            if best:
+                yield best
+            k = after
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -141,22 +160,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     texts give no rows; repeated rows are scanned each.
     """
     known = known_sentences()
+    begun = beginnings(known)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = []
-                for sentence, start, end in sentences(text.as_py() or ""):
-                    # A notice may be a line of its own inside a paragraph, or wrap over lines.
-                    if (name := known.get(normalised(sentence))) is not None:
-                        found.append((name, start, end))
-                        continue
-                    at = start
-                    for line in sentence.split("\n"):
-                        if (name := known.get(normalised(line))) is not None:
-                            found.append((name, at, at + len(line)))
-                        at += len(line) + 1
+                found = list(identified(text.as_py() or "", known, begun))
                 rows += [(doc, *x) for x in recognise(found)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseatlas.llm import queries
 from caseatlas.llm.decontamination import find_benchmark_passages
 from caseatlas.llm.language_model import discounts, score_texts, train
-from caseatlas.llm.license_scan import SENTENCES, scan_licenses
+from caseatlas.llm.license_scan import SENTENCES, beginnings, identified, known_sentences, scan_licenses
 from caseatlas.llm.mixing import mixed_documents, schedule, source_targets, taken_words
 from caseatlas.llm.near_duplicates import may_reach, near_duplicate_groups, registers
 from caseatlas.llm.quality import score_quality, train_quality
@@ -222,6 +222,24 @@ def test_licences_by_sentence_order(spark):
     assert found == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 3: ["MIT"], 4: ["Apache-2.0"], 5: ["MIT"]}
 
 
+def test_licence_tags_and_headers_of_source_files(spark):
+    texts = ["// SPDX-License-Identifier: MIT\n// Copyright 2020 Someone\nint x;", "Copyright 2020 Someone. SPDX-License-Identifier: Apache-2.0\nimport os",
+             "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with\n"
+             " * this file, You can obtain one at https://mozilla.org/MPL/2.0/. */", "<!-- SPDX-License-Identifier: ISC -->\n<p>"]
+    rows = {r["doc_id"]: (r["license"], texts[r["doc_id"]][r["start"]:r["end"]]) for r in scan_licenses(frame(spark, texts)).collect()}
+    assert {k: v[0] for k, v in rows.items()} == {0: "MIT", 1: "Apache-2.0", 2: "MPL-2.0", 3: "ISC"}
+    assert rows[1][1] == "SPDX-License-Identifier: Apache-2.0" and rows[2][1].endswith("v. 2.0.")
+
+
+@pytest.mark.parametrize("written", ["This file has a license. {}. More prose.", "A license:\n# {}\n# more prose", "A license. {}"])
+def test_every_known_licence_sentence_is_found(written):
+    known = known_sentences()
+    begun = beginnings(known)
+    for sentence, name in known.items():
+        for text in (sentence, sentence.capitalize(), sentence.replace(" ", "\n# ", 4)):
+            assert [x[0] for x in identified(written.format(text), known, begun)] == [name], text
+
+
 def test_benchmark_passages_with_edits(spark):
     items = [" ".join(prose(1000 + k, 30)) for k in range(6)]
     edited = items[1][:60] + "q" + items[1][62:120] + "zz" + items[1][120:]
