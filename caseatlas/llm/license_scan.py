@@ -86,7 +86,6 @@ RULES = (
 )
 
 _PIECE = re.compile(r"\S.*?(?:[.!?:](?=\s|$)|$)", re.MULTILINE)
-_HINT = re.compile(r"licen[cs]e|permission|redistribut|free software|in the hope", re.IGNORECASE)
 _MARKS = " \t\r\n\f\v.,;:*#/-"
 
 
@@ -132,10 +131,17 @@ def beginnings(known: dict[str, str]) -> set[str]:
     return {normalised(" ".join(words[:k])) for words in map(str.split, known) for k in range(1, len(words) + 1)}
 
 
-def identified(text: str, known: dict[str, str], begun: set[str]) -> Iterator[tuple[str, int, int]]:
+def hints(known: dict[str, str]) -> list[str]:
+    """Words of which every known sentence holds at least one: its longest."""
+    longest = {max((w.strip(_MARKS) for w in sentence.split()), key=len) for sentence in known}
+    return sorted(w for w in longest if not any(x in w for x in longest - {w}))
+
+
+def identified(text: str, known: dict[str, str], begun: set[str], hinting: list[str]) -> Iterator[tuple[str, int, int]]:
     """(identifier, start, end) of the known sentences in ``text``, the longest from each place."""
     for paragraph in re.finditer(r"(?:[^\n]+\n?)+", text):
-        if not _HINT.search(paragraph[0]):
+        lower = paragraph[0].lower()
+        if not any(word in lower for word in hinting):
             continue
         pieces = [m.span() for m in _PIECE.finditer(text, *paragraph.span())]
         k = 0
@@ -160,13 +166,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     texts give no rows; repeated rows are scanned each.
     """
     known = known_sentences()
-    begun = beginnings(known)
+    begun, hinting = beginnings(known), hints(known)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = list(identified(text.as_py() or "", known, begun))
+                found = list(identified(text.as_py() or "", known, begun, hinting))
                 rows += [(doc, *x) for x in recognise(found)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseatlas.llm import queries
 from caseatlas.llm.decontamination import find_benchmark_passages
 from caseatlas.llm.language_model import discounts, score_texts, train
-from caseatlas.llm.license_scan import SENTENCES, beginnings, identified, known_sentences, scan_licenses
+from caseatlas.llm.license_scan import SENTENCES, beginnings, hints, identified, known_sentences, scan_licenses
 from caseatlas.llm.mixing import mixed_documents, schedule, source_targets, taken_words
 from caseatlas.llm.near_duplicates import may_reach, near_duplicate_groups, registers
 from caseatlas.llm.quality import score_quality, train_quality
@@ -231,13 +231,13 @@ def test_licence_tags_and_headers_of_source_files(spark):
     assert rows[1][1] == "SPDX-License-Identifier: Apache-2.0" and rows[2][1].endswith("v. 2.0.")
 
 
-@pytest.mark.parametrize("written", ["This file has a license. {}. More prose.", "A license:\n# {}\n# more prose", "A license. {}"])
+@pytest.mark.parametrize("written", ["This file has a license. {}. More prose.", "A license:\n# {}\n# more prose", "Some prose. {}. More prose.", "{}"])
 def test_every_known_licence_sentence_is_found(written):
     known = known_sentences()
-    begun = beginnings(known)
+    begun, hinting = beginnings(known), hints(known)
     for sentence, name in known.items():
         for text in (sentence, sentence.capitalize(), sentence.replace(" ", "\n# ", 4)):
-            assert [x[0] for x in identified(written.format(text), known, begun)] == [name], text
+            assert [x[0] for x in identified(written.format(text), known, begun, hinting)] == [name], text
 
 
 def test_benchmark_passages_with_edits(spark):
