@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-The terms are words, and the first letters of longer words, whose presence in the labelled
-examples depends on the label. Examples become unit TF-IDF vectors over these terms and are
+The terms are words, and the first letters of longer words, that labelled examples show to
+stand mostly in toxic texts. Examples become unit TF-IDF vectors over these terms and are
 kept in blocks of similar vectors, each with its largest weight per term. A search visits
 the blocks in order of the best cosine they could hold and stops when no further block can
 reach the k-th neighbour, so its result equals a full scan's.
@@ -27,8 +27,9 @@ EXAMPLES = 20_000
 TERMS = 20_000
 NEIGHBOURS = 25
 STEM = 5
-# Chi-squared value with one degree of freedom that a term's link to the label must reach.
-DEPENDENCE = 60.0
+# Standard errors by which the toxic share of a term's texts must exceed one half. A share asks the
+# same of a rare word whether there are many labels or few.
+CERTAINTY = 1.96
 BLOCK = 32
 # Votes, at distance zero, that the examples without any term add.
 PRIOR_VOTES = 0.5
@@ -61,8 +62,12 @@ def without_copies(examples: DataFrame) -> DataFrame:
     return keyed.groupBy("key").agg(F.min(F.struct("doc_id", "label", "text")).alias("one")).select("one.*")
 
 
-def dependent_terms(examples: DataFrame, most: int = TERMS) -> list[tuple[str, int]]:
-    """(term, documents with it) for the terms that depend most on the label."""
+def telling_terms(examples: DataFrame, most: int = TERMS) -> list[tuple[str, int]]:
+    """(term, documents with it) for the terms whose texts are mostly toxic, the surest first.
+
+    The lower end of Wilson's interval for a term's toxic share must exceed one half, and the share
+    of all examples. A stem must also tell no less than the chosen words that begin with it.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every, marked = Counter(), Counter()
@@ -81,10 +86,16 @@ def dependent_terms(examples: DataFrame, most: int = TERMS) -> list[tuple[str, i
         return []
     terms = examples.select("text", "label").mapInArrow(count, "term string, documents long, marked long").groupBy("term").agg(
         F.sum("documents").alias("documents"), F.sum("marked").alias("marked"))
-    d, both = F.col("documents"), F.col("marked")
-    chi = n * (both * n - d * m) ** 2 / (d * (n - d) * m * (n - m))
-    return [(r["term"], r["documents"]) for r in terms.filter((d >= 3) & (d < n)).withColumn("chi", chi)
-            .filter(F.col("chi") >= DEPENDENCE).orderBy(F.desc("chi"), "term").limit(most).collect()]
+    d, part, z = F.col("documents"), F.col("marked") / F.col("documents"), CERTAINTY
+    least = (part + z * z / (2 * d) - z * F.sqrt(part * (1 - part) / d + z * z / (4 * d * d))) / (1 + z * z / d)
+    chosen = [tuple(r) for r in terms.filter((d >= 3) & (d < n)).withColumn("least", least).filter(F.col("least") > max(0.5, m / n))
+              .orderBy(F.desc("least"), "term").limit(most).select("term", "documents", "marked").collect()]
+    every, marked = Counter(), Counter()
+    for term, documents, toxic in chosen:
+        if len(term) > STEM and not term.endswith("-"):
+            every[term[:STEM] + "-"] += documents
+            marked[term[:STEM] + "-"] += toxic
+    return [(term, documents) for term, documents, toxic in chosen if toxic * every[term] >= marked[term] * documents]
 
 
 class Vectors:
@@ -153,7 +164,7 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, examples: int = EX
     every score is 0.
     """
     sample = stored(without_copies(sample_examples(labelled, examples)), "toxicity-examples")
-    terms, size = dependent_terms(sample), sample.count()
+    terms, size = telling_terms(sample), sample.count()
     vectors = Vectors(terms, size)
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -289,6 +289,19 @@ def test_classifiers_learn_held_out_texts(spark):
         assert np.mean([(rows[k] >= 0.5) == labels[k] for k in range(400, 600)]) > 0.95
 
 
+def test_toxic_words_are_told_from_harmless_ones_with_their_stem(spark):
+    # Insults are made up for the test; each stands in few texts, and harmless words begin alike.
+    rng, rows = random.Random(6), []
+    for k in range(800):
+        words = prose(5000 + k, 60)
+        words[::20] = ["grobni" + rng.choice("aeiouy" if k % 8 == 0 else "bcdfgh") + rng.choice("lmr") for _ in range(3)] if k % 4 == 0 else words[::20]
+        rows.append((k, " ".join(words), int(k % 8 == 0)))
+    known = spark.createDataFrame(rows[:400], "doc_id long, text string, label int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(frame(spark, [r[1] for r in rows]), known).collect()}
+    assert np.mean([scores[k] >= 0.5 for k in range(400, 800) if k % 8 == 0]) > 0.9
+    assert not any(scores[k] >= 0.5 for k in range(400, 800) if k % 8)
+
+
 def test_empty_tables(spark):
     none, one = frame(spark, ["x"]).limit(0), frame(spark, ["some text"])
     labels = spark.createDataFrame([], "doc_id long, text string, label int")
