@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 HISTORY_SUFFIX = "_history"
 DATE_HISTORY = "date_history"
 
+# A JSON text with its quotes, and a number like 12.0 between separators.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_WHOLE = r"(?<=[\[,:])(-?\d+)\.0+(?=[,\]}])"
+
 
 def _comparable(x: Column) -> Column:
     """Text that is equal for equal JSON values.
@@ -24,8 +28,8 @@ def _comparable(x: Column) -> Column:
     numeric = F.schema_of_variant(x).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     double, exact = F.try_variant_get(x, "$", "double"), F.try_variant_get(x, "$", "decimal(38,12)")
     as_number = F.when(exact.cast("double") == double, exact.cast("string")).otherwise(double.cast("string"))
-    # A whole number may be written with a fraction of zeros.
-    plain = F.regexp_replace(F.to_json(x), r"(?<=[\[,:])(-?\d+)\.0+(?=[,\]}])", "$1")
+    # A whole number within a list or object may be written with a fraction of zeros; texts stay as they are.
+    plain = F.regexp_replace(F.to_json(x), f"({_TEXT})|{_WHOLE}", "$1$2")
     return F.when(numeric, F.concat(F.lit("#"), as_number)).otherwise(plain)
 
 

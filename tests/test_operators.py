@@ -87,6 +87,16 @@ def test_property_diff_examples(spark):
     assert (summary["different"], summary["equal"]) == (4, 2)
 
 
+def test_numbers_within_texts_are_compared_as_text(spark):
+    def side(props):
+        return spark.createDataFrame([("e", 1, '{"properties":{"id":"k",%s}}' % props)],
+                                     "export_name string, line_no bigint, feature string")
+    left = r'"a":"x,1.0,y","b":[1.0,"2.0"],"c":{"n":3.0,"t":"\",4.0,"},"d":["x,5.0,"]'
+    right = r'"a":"x,1,y","b":[1,"2.0"],"c":{"t":"\",4.0,","n":3},"d":["x,5,"]'
+    found = diff.property_diff(diff.feature_rows(side(left), "e"), diff.feature_rows(side(right), "e")).collect()
+    assert {(r["property"], r["kind"]) for r in found} == {("a", "changed"), ("d", "changed")}
+
+
 def test_key_diff_last_duplicate_wins(spark):
     left = spark.createDataFrame([("l", 1, '{"properties":{"id":"a"}}'), ("l", 2, '{"properties":{}}')],
                                  "export_name string, line_no bigint, feature string")
