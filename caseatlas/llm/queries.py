@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caseatlas.llm.decontamination import find_benchmark_passages
 from caseatlas.llm.language_model import score_texts, train
+from caseatlas.llm.lexical_search import rank_documents
 from caseatlas.llm.license_scan import scan_licenses
 from caseatlas.llm.mixing import taken_words
 from caseatlas.llm.near_duplicates import near_duplicate_groups
@@ -14,6 +15,9 @@ from caseatlas.llm.secret_scan import KINDS, scan_secrets
 from caseatlas.llm.sharding import shard_documents
 from caseatlas.llm.top_k import top_k
 from caseatlas.llm.toxicity import score_toxicity
+from caseatlas.llm.web_archive import read_archives, write_archives
+from caseatlas.llm.whitening import whiten
+from caseatlas.session import fresh_folder, remove_at_exit
 from caseatlas.sources.raw import read_raw
 
 
@@ -66,9 +70,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth embedding, in
     steps of 1/256 per component."""
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read_raw(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    vectors = _vector_steps(spark, folder)
     return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
@@ -97,3 +99,42 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         "shard", F.col("slot").cast("long"), "grown_shard")
+
+
+def _vector_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """(vec_id, vector) of the embeddings without null or non-finite entries, in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return read_raw(spark, folder, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct ones, with unit variance.
+
+    ``deviation`` is the squared distance from the mean, in whole numbers: times n squared.
+    """
+    rows, fit, error = whiten(_vector_steps(spark, folder), components=4)
+    size, sums, shares = (fit.size, fit.sums, fit.shares) if fit else (0, (), ())
+    whole = lambda x: F.lit(x).cast("decimal(38,0)")
+    apart = F.zip_with("vector", F.array(*map(whole, sums)), lambda x, s: F.try_subtract(x * F.lit(size).cast("decimal(18,0)"), s))
+    square = lambda total, x: F.try_add(total, F.try_multiply(x, x)).cast("decimal(38,0)")
+    return rows.select("vec_id", F.aggregate(apart, whole(0), square).try_cast("long").alias("deviation"),
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(size).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the terms of each benchmark item."""
+    items = read_raw(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(read_raw(spark, folder, "documents"), items).withColumnRenamed("query_id", "item_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and list the records read back from them."""
+    pages = read_raw(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    archives = fresh_folder(spark, "web-archives")
+    files = write_archives(pages, archives)
+    remove_at_exit(spark, archives)
+    return read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
