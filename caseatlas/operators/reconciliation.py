@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, functions as F
 from caseatlas.functions.parsing import lenient_count
 from caseatlas.operators.geography import named_counties
 from caseatlas.operators.sizing import broadcast_if_small
+from caseatlas.rules import DISCARDED_CODE
 from caseatlas.sources import daily_reports
 
-# Code that the series feed gives to places that are to be discarded.
-DISCARDED = "XXXXX"
-
 _PUBLISHED = ("properties struct<id: string, GEOID: string, area_type: string, cases: double, deaths: double, "
               "cases_history: array<double>, deaths_history: array<double>>")
 
@@ -26,7 +24,7 @@ def feed_comparison(daily_rows: DataFrame, series_rows: DataFrame) -> DataFrame:
     count = F.lit(None).cast("bigint")
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
-        return rows.filter(~F.col("fips").isin("", DISCARDED)).select(
+        return rows.filter(~F.col("fips").isin("", DISCARDED_CODE)).select(
             "fips", "file_date", F.col("cases").alias(f"{name}_cases"), F.col("deaths").alias(f"{name}_deaths"),
             count.alias(f"{other}_cases"), count.alias(f"{other}_deaths"))
 

@@ -24,6 +24,9 @@ LAST_UPDATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "M/d/yyyy
 # County code written by the daily feed when it does not know the county.
 PLACEHOLDER_FIPS = "90049"
 
+# Code that the rule table gives to places that are to be discarded.
+DISCARDED_CODE = "XXXXX"
+
 # Repaired codes in this text range are out-of-state or unassigned buckets, never audited.
 EXEMPT_CODE_RANGE = ("72000", "99999")
 

@@ -172,8 +172,8 @@ def with_key_resolution(records: DataFrame, key_rules: DataFrame) -> DataFrame:
             .withColumn("repaired_fips", repaired))
 
 
-def typed_rows(resolved: DataFrame) -> DataFrame:
-    """The stored daily table's columns from records with resolved keys."""
+def typed_rows(resolved: DataFrame, *extra: str) -> DataFrame:
+    """The stored daily table's columns, and ``extra`` ones, from records with resolved keys."""
     return resolved.select(
         "file_date",
         F.col("repaired_fips").alias("fips"),
@@ -183,7 +183,7 @@ def typed_rows(resolved: DataFrame) -> DataFrame:
         lenient_count("deaths_text").alias("deaths"),
         lenient_count("recovered_text").alias("recovered"),
         lenient_count("active_text").alias("active"),
-        "combined_key",
+        "combined_key", *extra,
     )
 
 

@@ -14,12 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseatlas.functions.parsing import file_date_of_path
 from caseatlas.plans.loads import DAILY_SCHEMA, read_stored
 from caseatlas.sinks.tables import replace_dates
 from caseatlas.sources import daily_reports
-
-LINE_COLUMNS = ("file_path", "fetched_at", "line_no", "line")
+from caseatlas.streaming.landing import Landing
 
 
 def accept_all() -> Column:
@@ -35,37 +33,16 @@ class ReportIngest:
         self.key_rules = key_rules
         self.census = census_rows
         self.target = target
-        self.landing = landing.rstrip("/")
+        self.landing = Landing(spark, landing)
         self.findings = findings.rstrip("/")
         self.gate = gate if gate is not None else accept_all()
 
-    def land(self, lines: DataFrame, batch_id: int) -> list:
-        """Store a batch's lines by file date and batch id; return the dates it touches.
-
-        The layout is ``file_date=<d>/batch=<id>``: a replayed batch replaces
-        only its own folders, and a date's copies from every batch sit under
-        one folder, so later reads list only the dates they need.
-        """
-        staged = (lines.select(*LINE_COLUMNS)
-                  .withColumn("file_date", file_date_of_path("file_path"))
-                  .withColumn("batch", F.lit(batch_id).cast("bigint")))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_date", "batch").parquet(self.landing))
-        return [r["file_date"] for r in staged.select("file_date").distinct().collect()
-                if r["file_date"] is not None]
-
-    def landed_lines(self, dates) -> DataFrame:
-        """Every landed copy of the given dates' files, from every batch so far."""
-        paths = [f"{self.landing}/file_date={d.isoformat()}" for d in dates]
-        landed = self.spark.read.option("basePath", self.landing).parquet(*paths)
-        return landed.select(*LINE_COLUMNS)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
         from caseatlas.plans.queries import ReviewInputs, review_table
-        dates = self.land(lines, batch_id)
+        dates = self.landing.add(lines, batch_id)
         if not dates:
             return
-        current = self.landed_lines(dates)
+        current = self.landing.lines(dates)
         accepted = daily_reports.accepted_files(current).persist()
         records = daily_reports.with_key_resolution(
             daily_reports.parse_records(current, accepted), self.key_rules).persist()
