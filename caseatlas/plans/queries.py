@@ -575,14 +575,17 @@ def allocated_workforce(spark: SparkSession, folder: str) -> DataFrame:
     return wf.allocate_workforce(chain.labor_areas, match, by_area, chain.towns)
 
 
-def workforce_combined(spark: SparkSession, folder: str) -> DataFrame:
-    chain = CaseChain(spark, folder)
+def combined_workforce(chain: CaseChain) -> DataFrame:
     wf, match, by_area = _workforce(chain)
     by_metro = wf.workforce_by_metro(chain.labor_areas, match, by_area, chain.metros)
     allocated = wf.allocate_workforce(chain.labor_areas, match, by_area, chain.towns)
     return wf.workforce_combined(by_metro, allocated, chain.metros, chain.members, chain.census)
 
 
+def workforce_combined(spark: SparkSession, folder: str) -> DataFrame:
+    return combined_workforce(CaseChain(spark, folder))
+
+
 def labor_census_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     from caseatlas.operators import workforce as wf
     chain = CaseChain(spark, folder)
