@@ -239,7 +239,10 @@ def features_with_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _derived_bounds(chain: CaseChain) -> DataFrame:
-    shaped = _features(chain).filter(F.col("matched")).select("area_kind", "geoid").distinct()
+    # Every area has a row on the newest date, so its key is known without packing its history.
+    areas = chain.filled.filter(F.col("position") == 0).select(*AREA)
+    shapes, _ = features.split_outlines(chain.shapes)
+    shaped = packing.shape_areas(shapes, areas).filter(F.col("area_kind").isNotNull()).select(*AREA).distinct()
     rows = _retained(chain, chain.net).join(shaped, AREA, "left_semi")
     return bounds.derived_bounds(rows)
 
