@@ -5,12 +5,12 @@ copies in layouts 3-5, with keys resolved but not yet trusted.  History is
 the loaded daily table: for each census county, its latest date before D
 with cases above 0.
 
-Per-date questions about absent counties need, for every census county,
-the batch dates on which it did not appear.  They are generated from the
-gaps between the dates on which it did appear (``explode(sequence)`` over
-batch positions), so the work is proportional to the findings rather than
-to every (date, county) pair, and the as-of lookup of the last positive
-report is a window per county ordered by date.
+Absent counties are looked for among those that had reported cases before.
+The dates on which such a county did not appear are generated from the gaps
+between the dates on which it did (``explode(sequence)`` over batch positions),
+so the work is proportional to the findings rather than to every (date, county)
+pair; the others are only counted.  The as-of lookup of the last positive report
+is a window per county ordered by date.
 """
 
 from __future__ import annotations
@@ -62,20 +62,35 @@ def positive_history(daily_rows: DataFrame, census: DataFrame) -> DataFrame:
             .join(census.select("fips"), "fips", "left_semi"))
 
 
-def absent_pairs(matched: DataFrame, census: DataFrame, calendar: DataFrame, size: int) -> DataFrame:
-    """(file_date, fips) for every batch date on which a census county was not matched."""
+def _first_positions(positives: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per county with a positive report, the first batch date after its first one, as a position.
+
+    Few distinct dates are put in order, whatever the number of counties.
+    """
+    first = positives.groupBy("fips").agg(F.min("file_date").alias("file_date"))
+    days = calendar.select("file_date", "batch_pos").unionByName(
+        first.select("file_date", F.lit(None).cast("int").alias("batch_pos")).distinct())
+    passed = F.max("batch_pos").over(Window.orderBy("file_date").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = days.select("file_date", F.coalesce(passed + 1, F.lit(0)).alias("start")).distinct()
+    return first.join(broadcast_if_small(starts), "file_date").select("fips", "start")
+
+
+def absent_after_cases(matched: DataFrame, positives: DataFrame, calendar: DataFrame, size: int) -> DataFrame:
+    """(file_date, fips) for every batch date on which a county that had reported cases before was not matched.
+
+    Counties without a positive report never have such a date, so no row is made for them.
+    """
     cal = broadcast_if_small(calendar)
+    starts = _first_positions(positives, calendar)
     mp = matched.join(cal, "file_date").select("fips", "batch_pos")
     w = Window.partitionBy("fips").orderBy("batch_pos")
-    last = size - 1
     before = mp.select("fips", F.coalesce(F.lag("batch_pos").over(w) + 1, F.lit(0)).alias("lo"),
                        (F.col("batch_pos") - 1).alias("hi"))
-    after = mp.groupBy("fips").agg((F.max("batch_pos") + 1).alias("lo")).withColumn("hi", F.lit(last))
-    never = (census.select("fips").join(mp.select("fips"), "fips", "left_anti")
-             .select("fips", F.lit(0).alias("lo"), F.lit(last).alias("hi")))
-    ranges = before.unionByName(after).unionByName(never).filter(F.col("lo") <= F.col("hi"))
-    spread = ranges.select("fips", F.explode(F.sequence("lo", "hi")).alias("batch_pos"))
-    return spread.join(cal, "batch_pos").select("file_date", "fips")
+    after = starts.select("fips").join(mp.groupBy("fips").agg(F.max("batch_pos").alias("last")), "fips", "left").select(
+        "fips", F.coalesce(F.col("last") + 1, F.lit(0)).alias("lo"), F.lit(size - 1).alias("hi"))
+    gaps = before.filter("lo <= hi").unionByName(after).join(starts, "fips").select(
+        "fips", F.greatest("lo", "start").alias("lo"), "hi").filter("lo <= hi")
+    return gaps.select("fips", F.explode(F.sequence("lo", "hi")).alias("batch_pos")).join(cal, "batch_pos").select("file_date", "fips")
 
 
 def with_last_positive(pairs: DataFrame, history: DataFrame) -> DataFrame:
@@ -116,8 +131,7 @@ def unknown_keys(batch: DataFrame, census: DataFrame, key_rules: DataFrame) -> D
 
 def dropped_counties(absent_hist: DataFrame, census: DataFrame, key_rules: DataFrame) -> DataFrame:
     """Census counties absent on a date after reporting cases before, unless allowed."""
-    rows = (absent_hist.filter(F.col("last_date").isNotNull())
-            .join(broadcast_if_small(allowed_absent(key_rules)), "fips", "left_anti"))
+    rows = absent_hist.join(broadcast_if_small(allowed_absent(key_rules)), "fips", "left_anti")
     return rows.join(census_keys(census), "fips").select(
         "file_date", "fips", "state", "county", "last_date", "last_cases")
 
@@ -142,14 +156,14 @@ def stale_allowlist(dates: DataFrame, matched: DataFrame, absent_hist: DataFrame
                     key_rules: DataFrame) -> DataFrame:
     """Allowed-absence entries that excused nothing on a date, with the reason."""
     allowed = allowed_absent(key_rules)
-    outside = [r["fips"] for r in allowed.join(census.select("fips"), "fips", "left_anti").collect()]
-    not_in = (_per_date(dates, [(f,) for f in outside], "fips string")
-              .withColumn("reason", F.lit("not_in_census")))
+    listed = allowed.join(census.select("fips", F.lit(True).alias("known")).distinct(), "fips", "left").collect()
+    every_date = lambda known: _per_date(dates, [(r["fips"],) for r in listed if bool(r["known"]) == known], "fips string")
+    not_in = every_date(False).withColumn("reason", F.lit("not_in_census"))
     present = (matched.join(broadcast_if_small(allowed), "fips", "left_semi")
                .select("file_date", "fips", F.lit("present").alias("reason")))
-    never = (absent_hist.filter(F.col("last_date").isNull())
-             .join(broadcast_if_small(allowed), "fips", "left_semi")
-             .select("file_date", "fips", F.lit("never_had_cases").alias("reason")))
+    seen = matched.select("file_date", "fips").unionByName(absent_hist.select("file_date", "fips"))
+    never = (every_date(True).join(seen, ["file_date", "fips"], "left_anti")
+             .withColumn("reason", F.lit("never_had_cases")))
     return not_in.unionByName(present).unionByName(never)
 
 
@@ -185,17 +199,17 @@ def review_summary(dates: DataFrame, batch: DataFrame, census: DataFrame,
         F.sum("_rows").alias("matched_rows"),
         F.count("repaired_fips").alias("matched_keys"))
     unpadded = resolved.groupBy("file_date").agg(F.count_if(F.length("fips") == 4).alias("unpadded"))
-    never = (absent_hist.filter(F.col("last_date").isNull())
-             .groupBy("file_date").agg(F.count(F.lit(1)).alias("absent_without_cases")))
+    absent = absent_hist.groupBy("file_date").agg(F.count(F.lit(1)).alias("absent_with_cases"))
     out = dates.select("file_date").join(matched, "file_date", "left").join(
-        unpadded, "file_date", "left").join(never, "file_date", "left")
+        unpadded, "file_date", "left").join(absent, "file_date", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "file_date", F.lit(n_census).cast("bigint").alias("census_keys"),
         F.coalesce("matched_rows", zero).alias("matched_rows"),
         F.coalesce("matched_keys", zero).alias("matched_keys"),
         F.coalesce("unpadded", zero).alias("unpadded"),
-        F.coalesce("absent_without_cases", zero).alias("absent_without_cases"))
+        (F.lit(n_census) - F.coalesce("matched_keys", zero) - F.coalesce("absent_with_cases", zero))
+        .cast("bigint").alias("absent_without_cases"))
 
 
 def last_positive_report(census: DataFrame, daily_rows: DataFrame) -> DataFrame:

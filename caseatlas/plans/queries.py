@@ -409,11 +409,12 @@ class ReviewInputs:
                    chain.daily_records)
 
     def absent(self) -> DataFrame:
+        """Counties missing on a date after they had reported cases, with their last such report."""
         from caseatlas.operators import audit
         if self._absent is None:
             size = self.calendar.count()
-            pairs = audit.absent_pairs(self.matched, self.census, self.calendar, size)
             positives = audit.positive_history(self.history, self.census)
+            pairs = audit.absent_after_cases(self.matched, positives, self.calendar, size)
             self._absent = audit.with_last_positive(pairs, positives)
         return self._absent
 

@@ -101,12 +101,12 @@ def test_review_findings(spark):
     assert sorted(recovered, key=str) == [("Recovered", "XXXXX", 40), ("Utah", None, 2)]
     history = daily_reports.daily_report_rows(lines, rules)
     matched = audit.matched_pairs(batch, census)
-    absent = audit.with_last_positive(audit.absent_pairs(matched, census, cal, cal.count()),
-                                      audit.positive_history(history, census))
+    positives = audit.positive_history(history, census)
+    absent = audit.with_last_positive(audit.absent_after_cases(matched, positives, cal, cal.count()), positives)
     got = {(r["file_date"], r["fips"]): r["last_date"] for r in absent.collect()}
     # 04-02 holds a header-only file: every county is absent, and the 04-01 reports are history.
-    assert got[(dt.date(2020, 4, 2), "01001")] == dt.date(2020, 4, 1)
-    assert got[(dt.date(2020, 4, 1), "49005")] is None
+    # A county that never had cases is not listed.
+    assert got == {(dt.date(2020, 4, 2), fips): dt.date(2020, 4, 1) for fips in ("01001", "29095", "49003")}
     dropped = {r["fips"] for r in audit.dropped_counties(absent, census, rules).collect()}
     assert dropped == {"01001", "29095", "49003"}
     stale = {(r["file_date"], r["fips"], r["reason"])
