@@ -101,8 +101,9 @@ def mix_blocks(placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 def taken_words(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = PASSES,
                 block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text, source): doc_id, size, source_size, target and
-    taken, the words of it that the mix takes, repeats counted.
+    """Per row of ``documents`` (doc_id, text, source): doc_id, size, source_size, target,
+    taken, the words of it that the mix takes, repeats counted, and first_slot, where the mix
+    first takes it (null: never).
 
     Null and blank texts have size 0 and are never taken; a null source is a source of its
     own. Rows that repeat a doc_id are separate documents. The shuffle depends on the
@@ -110,19 +111,21 @@ def taken_words(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes
     """
     kept = stored(place_documents(documents.select("doc_id", "text", "source"), weights, passes).drop("text"), "placed")
     whole = ["doc_id", "source", "start", "size", "source_size", "target"]
-    taken = mix_blocks(kept, block_words).groupBy(whole).agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+    taken = mix_blocks(kept, block_words).groupBy(whole).agg(
+        F.sum(F.col("to_word") - F.col("from_word")).alias("taken"), F.min("slot").alias("first_slot"))
     match = [F.col(f"k.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("source", "start", "size")]
     return kept.alias("k").join(taken.alias("t"), match, "left").select(
-        *(f"k.{c}" for c in ("doc_id", "size", "source_size", "target")), F.coalesce("t.taken", F.lit(0)).alias("taken"))
+        *(f"k.{c}" for c in ("doc_id", "size", "source_size", "target")), F.coalesce("t.taken", F.lit(0)).alias("taken"), "t.first_slot")
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = PASSES,
                     block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``documents`` as the mix takes them, whole and in its order: once for every
-    pass in which a block takes the document's first word. Blank texts are left out; all
-    other columns stay as they are, whatever their names."""
+    pass in which a block takes the document's first word. Null and blank texts are left out; a
+    null source is a source of its own, and repeated rows are separate documents. All other
+    columns stay as they are, whatever their names."""
     others = [c for c in documents.columns if c not in ("doc_id", "text", "source")]
-    packed = documents.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in others) or [F.lit(0)]).alias("others"))
+    packed = documents.select("doc_id", "text", "source", F.struct(*([F.col(f"`{c}`") for c in others] or [F.lit(0)])).alias("others"))
     placed = stored(place_documents(packed, weights, passes), "placed")
     first = mix_blocks(placed.drop("text", "others"), block_words).filter("from_word = 0")
     match = [F.col(f"d.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("source", "start", "size")]

@@ -8,21 +8,26 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 ROWS_PER_BIN = 10_000
 
 
-def running_total(df: DataFrame, groups: list[str], order: list[Column], amount: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over earlier rows of the group, in an order by hashed bins.
+def running_total(df: DataFrame, groups: list[str], order: list[Column], amount: Column, name: str,
+                  bins: Column | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over earlier rows of the group, in an order by bins.
 
-    The first of ``order`` must be an evenly spread 64-bit hash. It cuts every group into
-    bins; windows run within bins, and each bin starts from the total of those before it,
-    so a group that holds most rows is still spread over many tasks. Ties in ``order`` take
-    any order. ``df`` is read twice.
+    ``bins`` cuts every group into parts of bounded size that follow each other; without it the
+    first of ``order`` must be an evenly spread 64-bit hash, whose leading bits do. Windows run
+    within bins, and each bin starts from the total of those before it, so a group that holds
+    most rows is still spread over many tasks. Ties in ``order`` take any order. ``df`` is read
+    twice; its columns may have any names, and one named ``name`` is replaced.
     """
-    bits = max(1, (df.count() // ROWS_PER_BIN).bit_length())
-    df = df.withColumn("_bin", F.shiftright(order[0], 64 - bits)).withColumn("_amount", amount)
-    totals = df.groupBy(*groups, "_bin").agg(F.sum("_amount").alias("_total"))
-    before = totals.withColumn("_before", F.coalesce(F.sum("_total").over(
-        Window.partitionBy(*groups).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    match = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*groups, "_bin"]]
-    joined = df.alias("l").join(before.alias("r"), match).select("l.*", "r._before")
-    earlier = Window.partitionBy(*groups, "_bin").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn(name, F.col("_before") + F.coalesce(F.sum("_amount").over(earlier), F.lit(0))).drop(
-        "_bin", "_amount", "_before")
+    if bins is None:
+        bins = F.shiftright(order[0], 64 - max(1, (df.count() // ROWS_PER_BIN).bit_length()))
+    keys, ranks = [f"g{i}" for i in range(len(groups))], [f"o{i}" for i in range(len(order))]
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns if c != name)).alias("row"), bins.alias("bin"), amount.alias("amount"),
+                     *(F.col(f"`{c}`").alias(key) for c, key in zip(groups, keys)), *(c.alias(rank) for c, rank in zip(order, ranks)))
+    totals = rows.groupBy(*keys, "bin").agg(F.sum("amount").alias("total"))
+    before = totals.withColumn("before", F.coalesce(F.sum("total").over(
+        Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    match = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*keys, "bin"]]
+    joined = rows.alias("l").join(before.alias("r"), match).select("l.*", "r.before")
+    earlier = Window.partitionBy(*keys, "bin").orderBy(*ranks).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn("within", F.coalesce(F.sum("amount").over(earlier), F.lit(0))).select(
+        "row.*", (F.col("before") + F.col("within")).alias(name))

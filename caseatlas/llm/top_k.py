@@ -3,8 +3,8 @@
 Candidates and queries are cut into blocks of bounded size. For each pair of blocks a task
 sorts the candidates along every dimension and walks the lists from the end that favours
 the query. It stops when even a vector with the best values left in every list could
-not reach the query's k-th score, or scores the whole block at once when the lists have led
-to a good part of it without that bound. The k best of all blocks are then ranked together.
+not reach the query's k-th score, or when the lists have led to every candidate. The k best of
+all blocks are then ranked together.
 """
 
 from __future__ import annotations
@@ -17,8 +17,15 @@ CANDIDATES = 8192
 QUERIES = 1024
 # List entries read before the first check; every further step reads as many as all before it.
 FIRST_DEPTH = 8
-# Share of a block's candidates after which the rest are scored without walking on.
-MOST_READ = 0.125
+
+
+def _first(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores and their ids, ties to the smaller id."""
+    if len(ids) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[high], scores[high]
+    top = np.lexsort((ids, -scores))[:k]
+    return ids[top], scores[top]
 
 
 def threshold_top_k(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, own: int,
@@ -26,31 +33,27 @@ def threshold_top_k(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, ord
     """Ids and scores of the k candidates that score highest, ties to the smaller id.
 
     ``order`` holds, per dimension, the candidates by rising value; the one with id ``own`` is
-    left out. ``ids`` must be in order.
+    left out.
     """
     up, down, size = np.flatnonzero(query > 0), np.flatnonzero(query < 0), len(ids)
     seen = ids == own
-    best_ids, best = np.empty(0, np.int64), np.empty(0)
-    read, depth = 0, FIRST_DEPTH
-    while depth < size and len(up) + len(down) and seen.sum() < MOST_READ * size:
+    best, scores = np.empty(0, np.int64), np.empty(0)
+    read, depth = 0, min(FIRST_DEPTH, size)
+    while read < size and not seen.all():
         fresh = np.zeros(size, bool)
         fresh[order[up, size - depth:size - read]] = True
         fresh[order[down, read:depth]] = True
+        if not len(up) + len(down):
+            # A query of zeros has no lists to walk, and every candidate scores 0.
+            fresh[:] = True
         fresh = np.flatnonzero(fresh & ~seen)
         seen[fresh] = True
-        best_ids, best = np.append(best_ids, ids[fresh]), np.append(best, vectors[fresh] @ query)
-        top = np.lexsort((best_ids, -best))[:k]
-        best_ids, best = best_ids[top], best[top]
+        best, scores = _first(np.append(best, ids[fresh]), np.append(scores, vectors[fresh] @ query), k)
         limit = query[up] @ vectors[order[up, size - depth], up] + query[down] @ vectors[order[down, depth - 1], down]
-        if len(best) == k and best[-1] > limit:
-            return best_ids, best
-        read, depth = depth, 2 * depth
-    scores = vectors @ query
-    rest = np.flatnonzero(ids != own)
-    if len(rest) > k:
-        rest = rest[scores[rest] >= np.partition(scores[rest], -k)[-k]]
-    top = rest[np.lexsort((ids[rest], -scores[rest]))[:k]]
-    return ids[top], scores[top]
+        if len(best) == k and scores[-1] > limit:
+            break
+        read, depth = depth, min(2 * depth, size)
+    return best, scores
 
 
 def _search(k: int):

@@ -153,10 +153,20 @@ def test_targets_stop_at_three_passes(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 90), ("d", 0)], "source string, size long")
     targets = {r["source"]: r["target"] for r in source_targets(sizes).collect()}
     # Weights 5, 2, 1, 5 and, for the null source, 2: a and null stop at three times their size, then b and c share.
-    assert targets == pytest.approx({"a": 30, "b": 900 * 2 / 3, "c": 300, "d": 0, None: 270}) or sum(targets.values()) == pytest.approx(1200)
+    assert targets == pytest.approx({"a": 30, "b": 900 * 2 / 3, "c": 300, "d": 0, None: 270})
     assert all(targets[s] <= 3 * n for s, n in (("a", 10), ("b", 1000), ("c", 100), (None, 90), ("d", 0)))
 
 
+def test_first_slots_follow_the_schedule(spark):
+    # Equal texts: only the schedule says when the mix takes a document.
+    documents = spark.createDataFrame([(k, "a b c d", "xyz"[k % 3]) for k in range(1200)], "doc_id long, text string, source string")
+    rows = [r for r in taken_words(documents, weights=(2, 1, 1), passes=3, block_words=4).collect() if r["taken"]]
+    order = ["xyz"[r["doc_id"] % 3] for r in sorted(rows, key=lambda r: r["first_slot"])]
+    assert len({r["first_slot"] for r in rows}) == len(rows)
+    for n in range(50, 700, 50):
+        assert abs(order[:n].count("x") - n / 2) <= 8 and abs(order[:n].count("y") - n / 4) <= 8
+
+
 def test_schedule_spreads_every_source(spark):
     targets = spark.createDataFrame([("a", 5000.0), ("b", 2500.0), (None, 2500.0)], "source string, target double")
     rows = schedule(targets, 10).orderBy("slot").collect()

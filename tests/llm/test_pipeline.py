@@ -36,3 +36,42 @@ def test_stages_decide_and_keep_columns(spark, scratch):
     assert {*left["near_duplicates"]} - {*left["decontamination"]} == {360}
     assert len({*left["mixing"]}) > 150 and sorted(left["sharding"]) == sorted(left["mixing"])
     assert corpus_pipeline.run(spark, scratch).count() == len(left["sharding"])
+
+
+CLASHING = "_row _bin _amount _before row bin key slot size start".split()
+
+
+def test_shards_keep_the_mix(spark, scratch):
+    # A small source that is taken three times, beside a large one.
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choices(WORDS, k=50)), "small" if k % 8 == 0 else "large") for k in range(1600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_sources(spark, documents, scratch), "mixed")
+    order = [r["doc_id"] for r in mixed.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()]
+    shards = {}
+    for r in corpus_pipeline.assign_shards(spark, mixed, scratch).orderBy("shard", "slot").collect():
+        shards.setdefault(r["shard"], []).append(r["doc_id"])
+    of = {doc_id: shard for shard, ids in shards.items() for doc_id in ids}
+    assert len(order) > len(set(order)) and shards == {shard: [i for i in order if of[i] == shard] for shard in shards}
+    assert not any(a == b for ids in shards.values() for a, b in zip(ids, ids[1:]))
+
+
+def test_stages_take_odd_tables(spark, scratch):
+    # Columns named like internal ones, a very long text, and no rows at all.
+    columns = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in CLASHING)
+    spark.createDataFrame([(k, 1, k % 2) for k in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(0, " ".join(WORDS[:30]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["one two", None, "", "word " * 200_000, *(f"text {k} of its own" for k in range(6))]
+    rows = [(k, t, "en", None, 0, *CLASHING) for k, t in enumerate(texts)]
+    for name, some in (("few", rows), ("none", [])):
+        folder = f"{scratch}/{name}"
+        documents = spark.createDataFrame(some, columns)
+        documents.write.parquet(f"{folder}/documents.parquet")
+        for table in ("labels", "benchmark"):
+            spark.read.parquet(f"{scratch}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+        for stage_name, stage in corpus_pipeline.STAGES[:-1]:
+            result = stage(spark, documents, folder)
+            assert result.columns == documents.columns, stage_name
+            assert all(tuple(r[5:]) == tuple(CLASHING) for r in result.collect()), stage_name
+        sharded = corpus_pipeline.assign_shards(spark, documents, folder).collect()
+        assert len(sharded) == len(some) and all(r["_bin"] == "_bin" and r["_before"] == "_before" for r in sharded)
