@@ -115,10 +115,11 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows, fit, error = whiten(_vector_steps(spark, folder), components=4)
     size, sums, shares = (fit.size, fit.sums, fit.shares) if fit else (0, (), ())
-    whole = lambda x: F.lit(x).cast("decimal(38,0)")
-    apart = F.zip_with("vector", F.array(*map(whole, sums)), lambda x, s: F.try_subtract(x * F.lit(size).cast("decimal(18,0)"), s))
-    square = lambda total, x: F.try_add(total, F.try_multiply(x, x)).cast("decimal(38,0)")
-    return rows.select("vec_id", F.aggregate(apart, whole(0), square).try_cast("long").alias("deviation"),
+    # Whatever leaves 64 bits on the way would do so in the end.
+    whole = lambda x: F.lit(x).try_cast("long")
+    apart = F.zip_with("vector", F.array(*map(whole, sums)), lambda x, s: F.try_subtract(F.try_multiply(x, whole(size)), s))
+    square = lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    return rows.select("vec_id", F.aggregate(apart, whole(0), square).alias("deviation"),
                        F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(size).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
