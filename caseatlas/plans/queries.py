@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from caseatlas import rules
 from caseatlas.operators import bounds, capacity, geography, growth, packing, ranking, reconciliation
 from caseatlas.operators import series as ts
-from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_metrics
+from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_display_ratios, with_metrics
 from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.plans.chain import CaseChain
 from caseatlas.session import fresh_folder
@@ -309,9 +309,16 @@ def top_areas(spark: SparkSession, folder: str, metric: str = "increase_per_10k_
 
 
 def top_increase_per_capita(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25 areas with the most new cases per 10,000 people on the newest date."""
-    snap = _snapshot(CaseChain(spark, folder))
-    return ranking.top_areas(snap, "increase_per_10k_people", rules.TOP_N, True).select(
+    """The 25 areas with the most new cases per 10,000 people on the newest date.
+
+    New cases need the newest two dates alone, so the series is not stored, and no older date
+    reaches the ranking.
+    """
+    chain = CaseChain(spark, folder)
+    recent = ts.fill_gaps(chain.area_daily, chain.full_calendar).filter(F.col("position") <= 1)
+    newest = with_display_ratios(ts.with_increases(recent)).filter(F.col("position") == 0).withColumn(
+        "increase", F.col("signed_increase"))
+    return ranking.top_areas(newest, "increase_per_10k_people", rules.TOP_N, True).select(
         "rank", "area_kind", "geoid", "area_name", "file_date", "increase", "population",
         "increase_per_10k_people").orderBy("rank")
 
