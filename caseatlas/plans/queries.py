@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseatlas import rules
-from caseatlas.operators import bounds, capacity, geography, growth, packing, ranking, reconciliation
+from caseatlas.operators import bounds, geography, growth, packing, ranking, reconciliation
 from caseatlas.operators import series as ts
 from caseatlas.operators.ratios import DISPLAY_RATIOS, NET_RATIOS, DEFAULT_METRICS, with_display_ratios, with_metrics
 from caseatlas.operators.sizing import broadcast_if_small
 from caseatlas.plans.chain import CaseChain
 from caseatlas.session import fresh_folder
 from caseatlas.sinks.tables import replace_stacked, replace_whole
-from caseatlas.sources import census, county_series, daily_reports, features, hospitals, labor
+from caseatlas.sources import census, daily_reports, features, labor
 
 AREA = list(ts.AREA)
 

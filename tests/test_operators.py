@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from caseatlas.operators import capacity, diff, growth, ranking, workforce
 
 
