@@ -1,15 +1,17 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped for scoring.
-
-Words are known by 64-bit hashes. Tasks count the words and word pairs of their texts in
-blocks, blocks are shuffled by ranges of the hash, and each range is merged into sorted
-arrays in the shared checkpoint folder. Workers map those arrays and look tokens up by
-binary search, so the model never has to fit into a worker's memory or pass the driver.
-The driver sees file names and a few totals per range.
+"""Interpolated modified Kneser-Ney n-gram model, counted in Spark and memory-mapped for scoring.
+
+Words get numbers first. Tasks then count the runs of ``order`` words of their texts in
+blocks, and blocks are shuffled by ranges of the runs' hash. Each range is merged, stored as
+sorted hashes with their counts in the shared checkpoint folder, and sends on what the next
+shorter runs need: how many words precede them, and what follows them. Workers map the
+arrays and look runs up by binary search, so the model never has to fit into a worker's
+memory or pass the driver, which sees file names and a few totals per range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,26 +24,32 @@ from caseatlas.session import fresh_folder, remove_at_exit
 
 # Tokens a task counts before it hands a block on, and text bytes behind one range of the model.
 BLOCK_TOKENS = 2_000_000
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
 
 _START, _END = np.uint64(0x53), np.uint64(0x45)
-_BLOCKS = "part int, kind int, keys binary, counts binary"
+_BLOCKS = "part int, kind string, keys binary, counts binary"
+# The kind of a row that names stored arrays; other kinds are the number type of their counts.
+_STORED = "stored"
+
+
+@dataclass(frozen=True)
+class Level:
+    """Runs of one length: their arrays per range, discounts, and totals over all runs."""
+    files: tuple[tuple[str, ...], ...]
+    discounts: tuple[float, ...]
+    total: int
+    discounted: float
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class NgramModel:
     """Where the arrays lie, and the totals that scoring needs."""
     folder: str
     bits: int
-    words: tuple[tuple[str, str, int], ...]  # per range: hashes, counts, id of the first word
-    pairs: tuple[tuple[str, str], ...]  # per range: keys, counts
-    endings: tuple[tuple[str, str], ...]  # per range of words: distinct predecessors, discounted mass
-    tokens: int
-    distinct: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
-    distinct_pairs: int
-    word_mass: float
+    words: tuple[tuple[str, str, int], ...]  # per range: hashes, counts, number of the first word
+    levels: tuple[Level, ...] = ()  # single words first
+    tokens: int = 0
+    distinct: int = 0
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,77 +64,52 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, starts
 
 
-def _previous(values: np.ndarray, starts: np.ndarray, first: np.generic) -> np.ndarray:
-    before = np.empty_like(values)
-    before[1:] = values[:-1]
-    before[starts[:-1]] = first
-    return before
-
-
 def _part(values: np.ndarray, bits: int) -> np.ndarray:
     return (values >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _blocks(parts: np.ndarray, kind: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per range; ``parts`` must be in order."""
-    cut = np.searchsorted(parts, np.arange(ranges + 1))
-    used = np.flatnonzero(np.diff(cut))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array(np.full(len(used), kind), pa.int32()),
-         pa.array([keys[cut[p]:cut[p + 1]].tobytes() for p in used], pa.binary()),
-         pa.array([counts[cut[p]:cut[p + 1]].tobytes() for p in used], pa.binary())],
-        ["part", "kind", "keys", "counts"])
-
-
-def _counted(count: Callable[[pa.Array], np.ndarray], bits: int, spread: Callable) -> Callable:
-    """Counts the keys that ``count`` finds in texts, in blocks of ``BLOCK_TOKENS``."""
-    def block(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        part = _part(spread(keys), bits)
-        order = np.argsort(part, kind="stable")
-        return _blocks(part[order], 0, keys[order], counts[order].astype(np.uint32), 1 << bits)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                held.append(count(texts))
-                size += len(held[-1])
-                if size >= BLOCK_TOKENS:
-                    yield block(held)
-                    held, size = [], 0
-        if held:
-            yield block(held)
+def _count_words(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Distinct word hashes and their counts, one row per block and range; texts count their start too."""
+    for held in _gathered(batches, lambda texts: np.append(tokenize(texts)[0], np.full(len(texts), _START))):
+        keys, counts = np.unique(held, return_counts=True)
+        cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
+        yield _rows((part, "u4", keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+                    for part, (a, b) in enumerate(zip(cut, cut[1:])) if a < b)
 
-    return run
 
+def _gathered(batches: Iterator[pa.RecordBatch], count) -> Iterator[np.ndarray]:
+    """What ``count`` makes of the texts, in blocks of about ``BLOCK_TOKENS`` along the last axis."""
+    held, size = [], 0
+    for batch in batches:
+        for _, texts in slices(batch.column(0)):
+            held.append(count(texts))
+            size += held[-1].shape[-1]
+            if size >= BLOCK_TOKENS:
+                yield np.concatenate(held, axis=-1)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held, axis=-1)
 
-def _merged(folder: str) -> Callable:
-    """Sums the blocks of one range, writes them sorted, and returns names and totals."""
+
+def _rows(rows) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
+                                      ["part", "kind", "keys", "counts"])
+
+
+def _merge_words(folder: str):
+    """Sums the words of one range, writes them sorted, and returns names and totals."""
     def merge(group: pa.Table) -> pa.Table:
-        keys, counts = _summed(
-            np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]),
-            np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]]).astype(np.int64))
-        if counts.max() < 1 << 32:
-            counts = counts.astype(np.uint32)
-        times = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)
+        keys, place = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]), return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, place, np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]]))
         return pa.table({"part": group["part"].slice(0, 1), "keys": [write_array(folder, keys)],
-                         "counts": [write_array(folder, counts)], "size": [len(keys)],
-                         "total": [int(counts.sum(dtype=np.int64))], "times": [times[1:5].tolist()]})
+                         "counts": [write_array(folder, counts.astype(np.min_scalar_type(counts.max())))],
+                         "size": [len(keys)], "total": [int(counts.sum())]})
 
     return merge
 
 
-_MERGED = "part int, keys string, counts string, size long, total long, times array<long>"
-
-
 def discounts(times: np.ndarray) -> tuple[float, ...]:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from how many keys
     have counts 1 to 4. A count that no key has takes its ratio as zero."""
@@ -137,7 +120,7 @@ def discounts(times: np.ndarray) -> tuple[float, ...]:
                    for k, a, b in ((1.0, n2, n1), (2.0, n3, n2), (3.0, n4, n3))))
 
 
-def _word_ids(model: BigramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_ids(model: NgramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct token its id (-1: unknown) and count, and each token's place among them."""
     distinct, place = np.unique(tokens, return_inverse=True)
     ids, counts = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct), np.int64)
@@ -153,125 +136,182 @@ def _word_ids(model: BigramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     return ids, counts, place
 
 
-def _pair_keys(model: BigramModel, texts: pa.Array) -> np.ndarray:
-    tokens, starts = tokenize(texts)
-    ids, _, place = _word_ids(model, np.append(tokens, _START))
-    ids = ids.astype(np.uint64)[place]
-    return _previous(ids[:-1], starts, ids[-1]) << np.uint64(32) | ids[:-1]
+def _runs(model: NgramModel, tokens: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The run of ``order`` word numbers that ends at each token, a column each, and the tokens' counts.
+
+    Runs that reach over a text's beginning are filled up with start marks."""
+    ids, counts, place = _word_ids(model, np.append(tokens, _START))
+    ids = ids.astype(np.uint32)[place]
+    inside = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    return np.stack([np.where(inside >= k, np.roll(ids[:-1], k), ids[-1]) for k in range(order - 1, -1, -1)]), counts[place[:-1]]
+
+
+def _hashes(columns: np.ndarray) -> np.ndarray:
+    total = np.zeros(columns.shape[1], np.uint64)
+    for row in columns:
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + row.astype(np.uint64) + np.uint64(1))
+    return total
+
 
+def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes in order, runs and summed counts of all distinct runs."""
+    keys = _hashes(runs)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], runs[:, order[first]], np.stack([np.add.reduceat(row[order], first, dtype=np.int64) for row in counts])
+
+
+def _blocks(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[tuple]:
+    """One row per range. Bytes of equal weight lie together, which lets the shuffle compress them."""
+    cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
+    for part in np.flatnonzero(np.diff(cut)):
+        own = slice(cut[part], cut[part + 1])
+        own = np.arange(own.start, own.stop)[np.argsort(runs[0, own])]
+        few = counts[:, own]
+        few = few.astype(np.min_scalar_type(few.max()))
+        planes = np.ascontiguousarray(runs[:, own]).view(np.uint8).reshape(len(runs), -1, 4).transpose(0, 2, 1)
+        yield int(part), few.dtype.str[1:], planes.tobytes(), few.tobytes()
+
+
+def _unpacked(group: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and counts of all blocks of a range."""
+    runs, counts = [], []
+    for kind, keys, few in zip(group["kind"].to_pylist(), group["keys"], group["counts"]):
+        planes = np.frombuffer(keys.as_buffer(), np.uint8).reshape(order, 4, -1).transpose(0, 2, 1)
+        runs.append(np.ascontiguousarray(planes).view(np.uint32)[..., 0])
+        counts.append(np.frombuffer(few.as_buffer(), kind).reshape(-1, runs[-1].shape[1]))
+    return np.concatenate(runs, axis=1), np.concatenate(counts, axis=1)
+
+
+def _write_level(folder: str, keys: np.ndarray, counts: np.ndarray, bits: int) -> list[str]:
+    """Store sorted hashes of one range with their counts.
+
+    The hashes' first bits are the range and a bucket of about 16; the next 32 are kept. Counts
+    are kept as places in the list of their distinct combinations."""
+    deep = max(1, len(keys).bit_length() - 4)
+    bucket = (keys << np.uint64(bits)) >> np.uint64(64 - deep)
+    _, chosen, place = np.unique(_hashes(counts), return_index=True, return_inverse=True)
+    return [write_array(folder, x) for x in (
+        np.searchsorted(bucket, np.arange((1 << deep) + 1, dtype=np.uint64)).astype(np.uint32),
+        ((keys << np.uint64(bits + deep)) >> np.uint64(32)).astype(np.uint32),
+        place.astype(np.min_scalar_type(len(chosen))), counts[:, chosen].ravel())]
+
+
+def _look_up(model: NgramModel, level: Level, keys: np.ndarray) -> np.ndarray:
+    """The counts stored for each hash, a column each; zeros for unknown ones."""
+    out = np.zeros((5, len(keys)), np.int64)
+    order = np.argsort(keys)
+    cut = np.searchsorted(_part(keys[order], model.bits), np.arange((1 << model.bits) + 1))
+    for part in np.flatnonzero(np.diff(cut)):
+        if not level.files[part]:
+            continue
+        buckets, hashes, places, counts = (read_array(model.folder, x) for x in level.files[part])
+        own, deep = order[cut[part]:cut[part + 1]], len(buckets).bit_length() - 1
+        bucket = ((keys[own] << np.uint64(model.bits)) >> np.uint64(64 - deep)).astype(np.int64)
+        want = ((keys[own] << np.uint64(model.bits + deep)) >> np.uint64(32)).astype(np.uint32)
+        low, end = buckets[bucket].astype(np.int64), buckets[bucket + 1].astype(np.int64)
+        high, last = end, len(hashes) - 1
+        for _ in range(int((high - low).max()).bit_length()):
+            middle = (low + high) // 2
+            less = (low < high) & (hashes[np.minimum(middle, last)] < want)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at = np.minimum(low, last)
+        known = (low < end) & (hashes[at] == want)
+        counts = counts.reshape(-1, len(counts) // (5 if level is not model.levels[-1] else 1))
+        out[:len(counts), own[known]] = counts[:, places[at[known]]]
+    return out
+
+
+def _merge_runs(folder: str, order: int, bits: int):
+    """Stores the runs of one range, and returns the names with blocks for the runs one word shorter.
+
+    Counts of a shorter run: the distinct words before it; then, of what follows it, the sum of
+    counts and how many runs have a count of 1, of 2 and of 3 or more."""
+    def merge(group: pa.Table) -> pa.Table:
+        named = np.array([x == _STORED for x in group["kind"].to_pylist()])
+        rows = [tuple(r.values()) for r in group.filter(pa.array(named)).to_pylist()]
+        if not named.all():
+            part = group["part"][0].as_py()
+            keys, runs, counts = _summed(*_unpacked(group.filter(pa.array(~named)), order))
+            seen = counts[0]
+            times = np.bincount(np.minimum(seen, 5), minlength=6)[1:].tolist()
+            about = {"order": order, "part": part, "times": times, "total": int(seen.sum()), "files": _write_level(folder, keys, counts, bits)}
+            rows.append((part, _STORED, json.dumps(about).encode(), b""))
+            if order > 1:
+                runs, seen = runs[:, seen > 0], seen[seen > 0]
+                size = len(seen)
+                shorter = np.zeros((5, 2 * size), np.uint32 if not size or seen.max() < 1 << 32 else np.int64)
+                shorter[0, :size] = 1
+                shorter[1:, size:] = seen, seen == 1, seen == 2, seen > 2
+                if size:
+                    rows += _blocks(*_summed(np.concatenate([runs[1:], runs[:-1]], axis=1), shorter), bits)
+        return pa.Table.from_batches([_rows(rows)])
 
-def train(documents: DataFrame) -> BigramModel:
-    """Count a model from the ``text`` column of ``documents`` (null: an empty text)."""
+    return merge
+
+
+def train(documents: DataFrame, order: int = 3) -> NgramModel:
+    """Count a model of runs of up to ``order`` words from the ``text`` column of ``documents`` (null: an empty text)."""
     spark, folder = documents.sparkSession, fresh_folder(documents.sparkSession, "language-model")
     texts = documents.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, int(np.ceil(np.log2(size / RANGE_BYTES))) if size else 0)
 
-    def with_starts(part: pa.Array) -> np.ndarray:
-        tokens, _ = tokenize(part)
-        return np.concatenate([tokens, np.full(len(part), _START)])
-
-    def merged(blocks: DataFrame) -> dict:
-        return {r["part"]: r for r in blocks.groupBy("part").applyInArrow(_merged(folder), _MERGED).collect()}
-
-    found = merged(texts.mapInArrow(_counted(with_starts, bits, lambda keys: keys), _BLOCKS))
+    found = {r["part"]: r for r in texts.mapInArrow(lambda batches: _count_words(batches, bits), _BLOCKS).groupBy("part").applyInArrow(
+        _merge_words(folder), "part int, keys string, counts string, size long, total long").collect()}
     words, offset = [], 0
     for part in range(1 << bits):
         r = found.get(part)
         words.append((r["keys"], r["counts"], offset) if r else ("", "", offset))
         offset += r["size"] if r else 0
-    if offset >= 1 << 32:
-        raise ValueError("more than 4,294,967,295 distinct words")
-    model = BigramModel(folder, bits, tuple(words), (), (), 0, 0, (), (), 0, 0.0)
+    if offset >= (1 << 32) - 1:
+        raise ValueError("more than 4,294,967,294 distinct words")
+    model = NgramModel(folder, bits, tuple(words))
     if not found:
         return model
     remove_at_exit(spark, folder)
     starts = int(_word_ids(model, np.array([_START]))[1][0])
-    tokens, distinct = sum(r["total"] for r in found.values()) - starts, offset - 1
 
-    found = merged(texts.mapInArrow(_counted(lambda part: _pair_keys(model, part), bits, mix), _BLOCKS))
-    pairs = tuple((found[p]["keys"], found[p]["counts"]) if p in found else ("", "") for p in range(1 << bits))
-    off = np.array(discounts(np.sum([r["times"] for r in found.values()], axis=0)))
-    firsts = np.array([x[2] for x in words] + [offset])
-
-    def per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of one range of pairs: each word's distinct predecessors, and the mass taken from each context."""
-        for batch in batches:
-            for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys, counts = read_array(folder, keys), read_array(folder, counts)
-                after, times = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-                context = keys >> np.uint64(32)
-                first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-                mass = np.add.reduceat(off[np.minimum(counts, 3)], first)
-                for kind, ids, values in ((0, after, times), (1, context[first], mass)):
-                    part = np.searchsorted(firsts, ids.astype(np.int64), "right") - 1
-                    yield _blocks(part, kind, ids.astype(np.uint32), values.astype(np.float32), 1 << bits)
-
-    def per_range(group: pa.Table) -> pa.Table:
-        part = group["part"][0].as_py()
-        low, size = int(firsts[part]), int(firsts[part + 1] - firsts[part])
-        sums = np.zeros((2, size))
-        for kind, ids, values in zip(group["kind"], group["keys"], group["counts"]):
-            # Ids are distinct within a block.
-            sums[kind.as_py(), np.frombuffer(ids.as_buffer(), np.uint32).astype(np.int64) - low] += np.frombuffer(
-                values.as_buffer(), np.float32)
-        before = np.rint(sums[0]).astype(np.int64)
-        times = np.bincount(np.minimum(before, 5), minlength=6)
-        return pa.table({"part": group["part"].slice(0, 1), "keys": [write_array(folder, before.astype(np.uint32))],
-                         "counts": [write_array(folder, sums[1].astype(np.float32))], "size": [int((before > 2).sum())],
-                         "total": [int(before.sum())], "times": [times[1:5].tolist()]})
-
-    files = spark.createDataFrame([p for p in pairs if p[0]], "keys string, counts string")
-    found = {r["part"]: r for r in files.repartition(len(pairs)).mapInArrow(per_word, _BLOCKS)
-             .groupBy("part").applyInArrow(per_range, _MERGED).collect()}
-    endings = tuple((found[p]["keys"], found[p]["counts"]) if p in found else ("", "") for p in range(1 << bits))
-    times = np.sum([r["times"] for r in found.values()], axis=0)
-    word_off = discounts(times)
-    taken = word_off[1] * times[0] + word_off[2] * times[1] + word_off[3] * sum(r["size"] for r in found.values())
-    return BigramModel(folder, bits, tuple(words), pairs, endings, tokens, distinct, tuple(off), word_off,
-                       sum(r["total"] for r in found.values()), float(taken))
-
-
-def _of_words(model: BigramModel, ids: np.ndarray, which: int) -> np.ndarray:
-    """The given array of ``endings`` for sorted distinct words (0 for unknown ones)."""
-    values = np.zeros(len(ids))
-    for (_, _, low), names, high in zip(model.words, model.endings, [x[2] for x in model.words[1:]] + [1 << 32]):
-        own = (ids >= low) & (ids < high)
-        if names[which] and own.any():
-            values[own] = read_array(model.folder, names[which])[ids[own] - low]
-    return values
-
-
-def log_probabilities(model: BigramModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _gathered(batches, lambda part: _runs(model, *tokenize(part), order)[0]):
+            yield _rows(_blocks(*_summed(runs, np.ones((1, runs.shape[1]), np.uint8)), bits))
+
+    blocks = texts.mapInArrow(count_runs, _BLOCKS)
+    for length in range(order, 0, -1):
+        blocks = blocks.groupBy("part").applyInArrow(_merge_runs(folder, length, bits), _BLOCKS)
+    ranges = [json.loads(bytes(r["keys"])) for r in blocks.collect()]
+    levels = []
+    for length in range(1, order + 1):
+        own = {r["part"]: r for r in ranges if r["order"] == length}
+        times = np.sum([r["times"] for r in own.values()], axis=0)
+        off = discounts(times[:4])
+        levels.append(Level(tuple(tuple(own[p]["files"]) if p in own else () for p in range(1 << bits)), off,
+                            sum(r["total"] for r in own.values()), float(np.dot(off[1:], [times[0], times[1], times[2:].sum()]))))
+    return NgramModel(folder, bits, tuple(words), tuple(levels), sum(r["total"] for r in found.values()) - starts, offset - 1)
+
+
+def log_probabilities(model: NgramModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token its log10 probability and its count in training, and where each text starts."""
     tokens, starts = tokenize(texts)
-    ids, counts, place = _word_ids(model, np.append(tokens, _START))
     if not model.distinct:
-        return np.zeros(len(tokens)), counts[place[:-1]], starts
-    before = _of_words(model, ids, 0)
-    word = ((before - np.array(model.word_discounts)[np.minimum(before, 3).astype(np.int64)]) / model.distinct_pairs
-            + model.word_mass / model.distinct_pairs / (model.distinct + 1))
-    left = np.where(counts > 0, _of_words(model, ids, 1) / np.maximum(counts, 1), 1.0)
-    now, last = place[:-1], _previous(place[:-1], starts, place[-1])
-    chance = left[last] * word[now]
-    seen = np.flatnonzero((ids[now] >= 0) & (ids[last] >= 0))
-    keys, at = np.unique(ids[last[seen]].astype(np.uint64) << np.uint64(32) | ids[now[seen]].astype(np.uint64),
-                         return_inverse=True)
-    part, times = _part(mix(keys), model.bits), np.zeros(len(keys), np.int64)
-    order = np.argsort(part, kind="stable")
-    cut = np.searchsorted(part[order], np.arange(len(model.pairs) + 1))
-    for k, (names, totals) in enumerate(model.pairs):
-        own = order[cut[k]:cut[k + 1]]
-        if len(own) and names:
-            known = read_array(model.folder, names)
-            spot = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-            times[own] = np.where(known[spot] == keys[own], read_array(model.folder, totals)[spot], 0)
-    direct = times - np.array(model.pair_discounts)[np.minimum(times, 3)]
-    chance[seen] += direct[at] / counts[last[seen]]
-    return np.log10(chance), counts[now], starts
-
-
-def score_texts(documents: DataFrame, model: BigramModel) -> DataFrame:
+        return np.zeros(len(tokens)), np.zeros(len(tokens), np.int64), starts
+    runs, counts = _runs(model, tokens, starts, len(model.levels) + 1)
+    chance, before = np.full(len(tokens), 1 / (model.distinct + 1)), None
+    for length, level in enumerate(model.levels, 1):
+        found, off = _look_up(model, level, _hashes(runs[-length:])), np.array(level.discounts)
+        direct = found[0] - off[np.minimum(found[0], 3)]
+        if before is None:
+            chance = (direct + level.discounted * chance) / level.total
+        else:
+            chance = np.where(before[1] > 0, (direct + off[1:] @ before[2:] * chance) / np.maximum(before[1], 1), chance)
+        # What precedes a token is the run that ends one token earlier, or start marks alone.
+        before = np.roll(found, 1, axis=1)
+        before[:, starts[:-1]] = _look_up(model, level, _hashes(runs[:1, :1].repeat(length, axis=0)))
+    return np.log10(chance), counts, starts
+
+
+def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     """Score every whole text of ``documents`` (doc_id, text).
 
     Returns doc_id, n_tokens (words and one end), n_known, train_tokens, base_score (an

@@ -85,7 +85,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all texts with a bigram model that learns from nine tenths of them."""
+    """Score all texts with a model of three-word runs that learns from nine tenths of them."""
     documents = read_raw(spark, folder, "documents")
     scores = score_texts(documents, train(documents.filter(~held_out(10))))
     return scores.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens",

@@ -110,28 +110,35 @@ def test_sketch_likelihood_keeps_pairs_at_the_threshold():
         assert may_reach(*drawn, np.array([2000]), np.array([2000]), 85)[0] == kept
 
 
-def test_language_model_matches_plain_counts(spark):
-    texts = [" ".join(prose(k, 5 + 7 * k)) for k in range(30)] + ODD[:6]
-    rows = {r["doc_id"]: r for r in score_texts(clashing(frame(spark, texts + ["neverseen ceran"])), train(frame(spark, texts))).collect()}
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_matches_plain_counts(spark, order):
+    texts = [" ".join(prose(k, 5 + 7 * k)) for k in range(30)] + [" ".join(prose(3, 20))] * 6 + ODD[:6]
+    unseen = ["neverseen ceran", " ".join(prose(4, 9)) + " neverseen " + " ".join(prose(5, 9))]
+    rows = {r["doc_id"]: r for r in score_texts(clashing(frame(spark, texts + unseen)), train(frame(spark, texts), order)).collect()}
     tokens = [words_of(t) + [""] for t in texts]
-    words, pairs = collections.Counter(), collections.Counter()
-    for t in tokens:
-        words.update(t)
-        pairs.update(zip([None, *t], t))
-    words[None], before, mass = len(texts), collections.Counter(v for _, v in pairs), collections.Counter()
-    times = lambda counts: [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
-    off, word_off = discounts(times(pairs)), discounts(times(before))
-    for (u, _), n in pairs.items():
-        mass[u] += off[min(n, 3)]
-    left = sum(word_off[min(n, 3)] for n in before.values()) / len(pairs)
-    single = lambda v: (before[v] - word_off[min(before[v], 3)]) / len(pairs) + left / len(words)
-    chance = lambda u, v: (pairs[u, v] - off[min(pairs[u, v], 3)] + mass[u] * single(v)) / words[u] if words[u] else single(v)
-    assert sum(chance("ceran", v) for v in before) + chance("ceran", "neverseen") == pytest.approx(1)
+    words = collections.Counter(w for t in tokens for w in t)
+    runs = lambda t: [tuple(([None] * order + t)[k + 1:k + 1 + order]) for k in range(len(t))]
+    counts = {order: collections.Counter(r for t in tokens for r in runs(t))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = collections.Counter(r[1:] for r in counts[k + 1])
+    off = {k: discounts([sum(n == m for n in c.values()) for m in (1, 2, 3, 4)]) for k, c in counts.items()}
+    following = collections.defaultdict(list)
+    for c in counts.values():
+        for r, n in c.items():
+            following[r[:-1]].append(n)
+
+    def chance(run):
+        lower = chance(run[1:]) if len(run) > 1 else 1 / (len(words) + 1)
+        after, n, d = following[run[:-1]], counts[len(run)][run], off[len(run)]
+        return (n - d[min(n, 3)] + sum(d[min(m, 3)] for m in after) * lower) / sum(after) if after else lower
+
+    history = runs(tokens[9])[5][1:]
+    assert sum(chance((*history, w)) for w in [*words, "neverseen"]) == pytest.approx(1)
     total = sum(map(len, tokens))
-    for k, t in enumerate([*tokens, ["neverseen", "ceran", ""]]):
+    for k, t in enumerate([*tokens, *(words_of(t) + [""] for t in unseen)]):
         assert (rows[k]["n_tokens"], rows[k]["n_known"], rows[k]["train_tokens"]) == (len(t), sum(words[x] > 0 for x in t), total)
-        assert rows[k]["base_score"] == pytest.approx(sum(math.log10((words[x] + .1) / (total + .1 * len(words))) for x in t))
-        assert rows[k]["score"] == pytest.approx(sum(math.log10(chance(u, v)) for u, v in zip([None, *t], t)), rel=1e-5)
+        assert rows[k]["base_score"] == pytest.approx(sum(math.log10((words[x] + .1) / (total + .1 * (len(words) + 1))) for x in t))
+        assert rows[k]["score"] == pytest.approx(sum(math.log10(chance(r)) for r in runs(t)))
 
 
 def test_mix_reaches_targets_in_even_order(spark):
