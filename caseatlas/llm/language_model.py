@@ -1,6 +1,6 @@
 """Interpolated modified Kneser-Ney n-gram model, counted in Spark and memory-mapped for scoring.
 
-Words get numbers first. Tasks then count the runs of ``order`` words of their texts in
+Words get numbers first, frequent ones small numbers. Tasks then count the runs of ``order`` words of their texts in
 blocks, and blocks are shuffled by ranges of the runs' hash. Each range is merged, stored as
 sorted hashes with their counts in the shared checkpoint folder, and sends on what the next
 shorter runs need: how many words precede them, and what follows them. Workers map the
@@ -24,7 +24,7 @@ from caseatlas.session import fresh_folder, remove_at_exit
 
 # Tokens a task counts before it hands a block on, and text bytes behind one range of the model.
 BLOCK_TOKENS = 2_000_000
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 _START, _END = np.uint64(0x53), np.uint64(0x45)
 _BLOCKS = "part int, kind string, keys binary, counts binary"
@@ -46,7 +46,7 @@ class NgramModel:
     """Where the arrays lie, and the totals that scoring needs."""
     folder: str
     bits: int
-    words: tuple[tuple[str, str, int], ...]  # per range: hashes, counts, number of the first word
+    words: tuple[tuple[str, ...], ...]  # per range: hashes, counts, numbers
     levels: tuple[Level, ...] = ()  # single words first
     tokens: int = 0
     distinct: int = 0
@@ -103,9 +103,10 @@ def _merge_words(folder: str):
         keys, place = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]), return_inverse=True)
         counts = np.zeros(len(keys), np.int64)
         np.add.at(counts, place, np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]]))
-        return pa.table({"part": group["part"].slice(0, 1), "keys": [write_array(folder, keys)],
-                         "counts": [write_array(folder, counts.astype(np.min_scalar_type(counts.max())))],
-                         "size": [len(keys)], "total": [int(counts.sum())]})
+        places = np.empty(len(keys), np.uint32)
+        places[np.argsort(-counts, kind="stable")] = np.arange(len(keys))
+        files = [write_array(folder, x) for x in (keys, counts.astype(np.min_scalar_type(counts.max())), places)]
+        return pa.table({"part": group["part"].slice(0, 1), "files": [files], "size": [len(keys)], "total": [int(counts.sum())]})
 
     return merge
 
@@ -121,18 +122,19 @@ def discounts(times: np.ndarray) -> tuple[float, ...]:
 
 
 def _word_ids(model: NgramModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct token its id (-1: unknown) and count, and each token's place among them."""
+    """For each distinct token its number (-1: unknown) and count, and each token's place among them.
+
+    A word's number is made of its place by frequency within its range, and of the range."""
     distinct, place = np.unique(tokens, return_inverse=True)
     ids, counts = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct), np.int64)
     cut = np.searchsorted(_part(distinct, model.bits), np.arange((1 << model.bits) + 1))
-    for part, (hashes, totals, offset) in enumerate(model.words):
-        a, b = cut[part], cut[part + 1]
-        if a < b and hashes:
-            known = read_array(model.folder, hashes)
-            at = np.minimum(np.searchsorted(known, distinct[a:b]), len(known) - 1)
-            found = known[at] == distinct[a:b]
-            ids[a:b][found] = offset + at[found]
-            counts[a:b][found] = read_array(model.folder, totals)[at[found]]
+    for part in np.flatnonzero(np.diff(cut)):
+        if model.words[part]:
+            own, (known, totals, places) = slice(cut[part], cut[part + 1]), (read_array(model.folder, x) for x in model.words[part])
+            at = np.minimum(np.searchsorted(known, distinct[own]), len(known) - 1)
+            found = known[at] == distinct[own]
+            ids[own] = np.where(found, places[at].astype(np.int64) << model.bits | part, -1)
+            counts[own] = np.where(found, totals[at], 0)
     return ids, counts, place
 
 
@@ -163,7 +165,7 @@ def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _blocks(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[tuple]:
-    """One row per range. Bytes of equal weight lie together, which lets the shuffle compress them."""
+    """One row per range, compressed; bytes of equal weight lie together, which suits small numbers."""
     cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
     for part in np.flatnonzero(np.diff(cut)):
         own = slice(cut[part], cut[part + 1])
@@ -171,16 +173,17 @@ def _blocks(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray, bits: int) -
         few = counts[:, own]
         few = few.astype(np.min_scalar_type(few.max()))
         planes = np.ascontiguousarray(runs[:, own]).view(np.uint8).reshape(len(runs), -1, 4).transpose(0, 2, 1)
-        yield int(part), few.dtype.str[1:], planes.tobytes(), few.tobytes()
+        yield int(part), few.dtype.str[1:], *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (planes, few))
 
 
 def _unpacked(group: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs and counts of all blocks of a range."""
     runs, counts = [], []
     for kind, keys, few in zip(group["kind"].to_pylist(), group["keys"], group["counts"]):
-        planes = np.frombuffer(keys.as_buffer(), np.uint8).reshape(order, 4, -1).transpose(0, 2, 1)
+        keys, few = (pa.input_stream(x.as_buffer(), compression="zstd").read() for x in (keys, few))
+        planes = np.frombuffer(keys, np.uint8).reshape(order, 4, -1).transpose(0, 2, 1)
         runs.append(np.ascontiguousarray(planes).view(np.uint32)[..., 0])
-        counts.append(np.frombuffer(few.as_buffer(), kind).reshape(-1, runs[-1].shape[1]))
+        counts.append(np.frombuffer(few, kind).reshape(-1, runs[-1].shape[1]))
     return np.concatenate(runs, axis=1), np.concatenate(counts, axis=1)
 
 
@@ -241,7 +244,7 @@ def _merge_runs(folder: str, order: int, bits: int):
             if order > 1:
                 runs, seen = runs[:, seen > 0], seen[seen > 0]
                 size = len(seen)
-                shorter = np.zeros((5, 2 * size), np.uint32 if not size or seen.max() < 1 << 32 else np.int64)
+                shorter = np.zeros((5, 2 * size), np.min_scalar_type(seen.max(initial=0)))
                 shorter[0, :size] = 1
                 shorter[1:, size:] = seen, seen == 1, seen == 2, seen > 2
                 if size:
@@ -259,15 +262,11 @@ def train(documents: DataFrame, order: int = 3) -> NgramModel:
     bits = max(3, int(np.ceil(np.log2(size / RANGE_BYTES))) if size else 0)
 
     found = {r["part"]: r for r in texts.mapInArrow(lambda batches: _count_words(batches, bits), _BLOCKS).groupBy("part").applyInArrow(
-        _merge_words(folder), "part int, keys string, counts string, size long, total long").collect()}
-    words, offset = [], 0
-    for part in range(1 << bits):
-        r = found.get(part)
-        words.append((r["keys"], r["counts"], offset) if r else ("", "", offset))
-        offset += r["size"] if r else 0
-    if offset >= (1 << 32) - 1:
-        raise ValueError("more than 4,294,967,294 distinct words")
-    model = NgramModel(folder, bits, tuple(words))
+        _merge_words(folder), "part int, files array<string>, size long, total long").collect()}
+    if max((r["size"] for r in found.values()), default=0) << bits >= 1 << 32:
+        raise ValueError("more distinct words than 32-bit numbers")
+    words = tuple(tuple(found[p]["files"]) if p in found else () for p in range(1 << bits))
+    model = NgramModel(folder, bits, words)
     if not found:
         return model
     remove_at_exit(spark, folder)
@@ -288,7 +287,8 @@ def train(documents: DataFrame, order: int = 3) -> NgramModel:
         off = discounts(times[:4])
         levels.append(Level(tuple(tuple(own[p]["files"]) if p in own else () for p in range(1 << bits)), off,
                             sum(r["total"] for r in own.values()), float(np.dot(off[1:], [times[0], times[1], times[2:].sum()]))))
-    return NgramModel(folder, bits, tuple(words), tuple(levels), sum(r["total"] for r in found.values()) - starts, offset - 1)
+    return NgramModel(folder, bits, words, tuple(levels), sum(r["total"] for r in found.values()) - starts,
+                      sum(r["size"] for r in found.values()) - 1)
 
 
 def log_probabilities(model: NgramModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
