@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 from caseatlas.llm.text_batches import mix, slices, text_bytes
 
 GRAM = 12
-SEGMENT = 160
+# Bytes of the shortest excerpt of a longer item that is surely found.
+SHORTEST = 100
 EDIT_RATE = 0.05
 # Characters of benchmark text one pass over the documents searches for.
 ITEMS_AT_ONCE = 4_000_000
@@ -66,16 +67,20 @@ def best_distance(segment: np.ndarray, region: np.ndarray, most: int) -> int:
 
 
 class SegmentIndex:
-    """The q-grams of all benchmark segments."""
+    """The q-grams of all benchmark segments.
 
-    def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.rate, self.items, self.texts, keys, owners, places = rate, [], [], [], [], []
+    A segment begins every third of ``shortest`` and fills the rest of it, so every excerpt of that length holds a whole one."""
+
+    def __init__(self, items: list[tuple[int, str]], rate: float, shortest: int = SHORTEST):
+        self.items, self.texts, keys, owners, places = [], [], [], [], []
+        step = shortest // 3
+        self.segment = shortest - step + 1
         for item, text in items:
             data = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
-            last = max(0, len(data) - SEGMENT)
-            for at in sorted({*range(0, last, SEGMENT // 2), last}):
-                part = data[at:at + SEGMENT]
-                if len(part) >= 2 * GRAM:
+            last = max(0, len(data) - self.segment)
+            for at in sorted({*range(0, last, step), last}):
+                part = data[at:at + self.segment]
+                if len(part) >= GRAM:
                     found = grams(part)
                     keys.append(found)
                     owners.append(np.full(len(found), len(self.texts)))
@@ -104,7 +109,7 @@ class SegmentIndex:
             return []
         entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
         owner, text = self.owners[entry], np.repeat(text, many)
-        diagonal = np.repeat(spots, many) - self.places[entry] - offsets[text] + SEGMENT
+        diagonal = np.repeat(spots, many) - self.places[entry] - offsets[text] + self.segment
         # Bands hold twice the budget and begin every budget, so some band holds all grams of a match.
         step = self.budgets[owner] + 1
         band, most_bands = diagonal // step + 1, int(diagonal.max()) + 2
@@ -117,7 +122,7 @@ class SegmentIndex:
                                      place % most_bands - 1):
             segment, most = self.texts[owner], int(self.budgets[owner])
             whole = data[offsets[text]:offsets[text + 1]]
-            start = band * (most + 1) - SEGMENT
+            start = band * (most + 1) - self.segment
             low, high = start - most, start + 3 * most + 2 + len(segment)
             region = np.zeros(high - low, np.uint8)  # zeros stand for what lies outside the text
             inner = _PLAIN[whole[max(0, low):max(0, high)]]
@@ -127,18 +132,19 @@ class SegmentIndex:
         return out
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: float = EDIT_RATE,
+                            shortest: int = SHORTEST) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for every document (doc_id, text) and benchmark item
     (item_id, text) of which it holds a segment; the least edits of all segments count.
 
-    Segments have 160 UTF-8 bytes and overlap by half; a shorter item is one segment, and items under 24 bytes are
-    not searched for. ``start`` and ``end`` (UTF-8 bytes) span all matched segments, up to the band's width.
+    Every unchanged excerpt of ``shortest`` UTF-8 bytes (36 at least) is found. A shorter item is searched for as a whole,
+    without edits below 24 bytes; items under 12 bytes are too short to tell a copy and match nothing. ``start`` and ``end`` (UTF-8 bytes) span all matched segments, up to the band's width.
     Null texts on either side match nothing, repeated rows count as one. The benchmark is
     searched for in parts of bounded size, each in its own pass over the documents.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter(
-        F.octet_length("text") >= 2 * GRAM).distinct()
+        F.octet_length("text") >= GRAM).distinct()
     passes = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEMS_AT_ONCE) + 1
 
     def searcher(index: SegmentIndex):
@@ -155,7 +161,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: fl
     found = None
     for part in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
-        rows = texts.mapInArrow(searcher(SegmentIndex([tuple(r) for r in chosen], rate)),
+        rows = texts.mapInArrow(searcher(SegmentIndex([tuple(r) for r in chosen], rate, shortest)),
                                 "doc_id long, item_id long, start long, end long, edits long")
         found = rows if found is None else found.union(rows)
     return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))

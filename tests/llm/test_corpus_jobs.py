@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseatlas.llm import queries
-from caseatlas.llm.decontamination import find_benchmark_passages
+from caseatlas.llm.decontamination import SegmentIndex, find_benchmark_passages
 from caseatlas.llm.language_model import discounts, score_texts, train
 from caseatlas.llm.license_scan import SENTENCES, beginnings, hints, identified, known_sentences, scan_licenses
 from caseatlas.llm.mixing import mixed_documents, schedule, source_targets, taken_words
@@ -261,13 +261,25 @@ def test_benchmark_passages_with_edits(spark):
     items = [" ".join(prose(1000 + k, 30)) for k in range(6)]
     edited = items[1][:60] + "q" + items[1][62:120] + "zz" + items[1][120:]
     texts = [f"intro {items[0].upper()} outro", edited, items[2][:100] + " ".join(prose(5, 40)), items[3].replace(" ", "\n"),
-             " ".join(prose(9, 3000)), items[4][:-3], *ODD]
-    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (77, None), (78, ""), (79, "short")], "item_id long, text string")
+             " ".join(prose(9, 3000)), items[4][:-3], "so zwölf boxkämpfer jagen", "so zwölf boxkampfer jagen short", *ODD]
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (77, None), (78, ""), (79, "short"), (80, "Zwölf Boxkämpfer")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_benchmark_passages(clashing(frame(spark, texts)), benchmark).collect()}
-    assert got.keys() == {(0, 0), (1, 1), (3, 3), (5, 4)}
+    assert got.keys() == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 4), (6, 80)}
     assert got[0, 0] == got[3, 3] == 0 and got[1, 1] <= 8
 
 
+@pytest.mark.parametrize("shortest", [60, 100])
+def test_every_excerpt_of_the_shortest_length_is_found(shortest):
+    item = " ".join(prose(77, 60))
+    index = SegmentIndex([(5, item)], 0.05, shortest)
+    around = [" ".join(prose(k, 12)) for k in (78, 79)]
+    excerpts = [around[0] + item[k:k + shortest] + around[1] for k in range(len(item) - shortest)]
+    found = index.search(pa.array(excerpts + [" ".join(prose(k, 400)) for k in range(200, 260)]))
+    assert {x[0] for x in found} == set(range(len(excerpts)))
+    for text, _, start, end, _ in found:
+        assert start < len(around[0]) + shortest and end > len(around[0])
+
+
 def test_block_search_equals_full_scan():
     rng = np.random.default_rng(4)
     examples = []
