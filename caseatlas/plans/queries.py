@@ -393,20 +393,23 @@ class ReviewInputs:
         self.calendar = audit.batch_calendar(self.files)
         self.dates = self.calendar.select("file_date")
         self.census = census_rows
-        self.history = history
+        self.positives = audit.positive_history(history, self.census)
         self.matched = audit.matched_pairs(self.batch, self.census)
         self._absent = None
 
     def persist(self) -> "ReviewInputs":
-        """Keep the accepted files, parsed batch and matched keys for reuse by
-        every finding table; for one batch of dates, not a whole history."""
+        """Keep the accepted files, matched keys, positive reports and absent counties for
+        reuse by every finding table; for one batch of dates, not a whole history.
+
+        The records are the widest part: a caller that has them persists them itself."""
         self.files = self.files.persist()
-        self.batch = self.batch.persist()
         self.matched = self.matched.persist()
+        self.positives = self.positives.persist()
+        self._absent = self.absent().persist()
         return self
 
     def release(self) -> None:
-        for df in (self.files, self.batch, self.matched, self._absent):
+        for df in (self._absent, self.positives, self.matched, self.files):
             if df is not None:
                 df.unpersist()
 
@@ -420,9 +423,8 @@ class ReviewInputs:
         from caseatlas.operators import audit
         if self._absent is None:
             size = self.calendar.count()
-            positives = audit.positive_history(self.history, self.census)
-            pairs = audit.absent_after_cases(self.matched, positives, self.calendar, size)
-            self._absent = audit.with_last_positive(pairs, positives)
+            pairs = audit.absent_after_cases(self.matched, self.positives, self.calendar, size)
+            self._absent = audit.with_last_positive(pairs, self.positives)
         return self._absent
 
     def findings(self) -> dict[str, DataFrame]:

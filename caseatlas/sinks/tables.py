@@ -91,23 +91,26 @@ def replace_dates(spark: SparkSession, rows: DataFrame, target: str, dates=None,
     their rows.  ``dates_with_rows``, when the caller knows it from file
     metadata, lists the dates of ``dates`` that do have rows, so ``rows`` is
     computed once, by the write.  Without it ``rows`` is persisted for the
-    write and the date check; pass it for large inputs.  Rows are gathered
+    write and the date check; pass it for large inputs.  Rows that the caller
+    has persisted stay so.  Rows are gathered
     by date before writing; ``largest_date``, the most rows a date has, lets
     dates that are too large for one task go to several.  Rerunning with the
     same input leaves the same table.
     """
-    cached = dates is not None and dates_with_rows is None
+    level = rows.storageLevel
+    cached = dates is not None and dates_with_rows is None and not (level.useMemory or level.useDisk)
     if cached:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (gathered_by_date(rows, largest_date).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(target))
     if dates is None:
         return
-    if cached:
+    if dates_with_rows is None:
         present = {r["file_date"] for r in rows.select("file_date").distinct().collect()}
-        rows.unpersist()
     else:
         present = set(dates_with_rows)
+    if cached:
+        rows.unpersist()
     data_schema = rows.drop("file_date").schema
     for day in sorted(set(dates) - present):
         if path_exists(spark, f"{target}/file_date={day.isoformat()}"):

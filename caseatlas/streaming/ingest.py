@@ -53,8 +53,8 @@ class ReportIngest:
         tables = {name: df.persist() for name, df in review.findings().items()}
         for name, df in tables.items():
             replace_dates(self.spark, df, f"{self.findings}/{name}", dates)
-        # The batch's own tables are what was just stored for its dates, so the
-        # gate reads them instead of listing every stored date again.
+        # The batch's own tables, still persisted, are what was just stored for its dates,
+        # so the gate reads them instead of listing every stored date again.
         summary = review_table(tables)
         files = review.files
         reviewed = summary.select("file_date").distinct()
@@ -66,18 +66,20 @@ class ReportIngest:
         per_date = (load_files.groupBy("file_date").agg(F.sum("records").alias("records"))
                     .collect())
         chosen = sorted(r["file_date"] for r in per_date)
+        # A date whose latest copies all have unknown headers has no rows any more.
+        rejected = sorted(set(dates) - {r["file_date"] for r in files.select("file_date").distinct().collect()})
+        # Released before the target changes, since Spark plans whatever it keeps from a path anew when that path is written.
+        for df in tables.values():
+            df.unpersist()
+        review.release()
         if chosen:
-            rows = daily_reports.typed_rows(records.join(load_files.select("file_date").distinct(), "file_date", "left_semi"))
+            rows = daily_reports.typed_rows(records.filter(F.col("file_date").isin(chosen)))
             replace_dates(self.spark, rows, self.target, chosen,
                           dates_with_rows=[r["file_date"] for r in per_date if r["records"] > 0],
                           largest_date=max(r["records"] for r in per_date))
-        # A date whose latest copies all have unknown headers has no rows any more.
-        rejected = sorted(set(dates) - {r["file_date"] for r in files.select("file_date").distinct().collect()})
         if rejected:
             replace_dates(self.spark, self.spark.createDataFrame([], DAILY_SCHEMA), self.target, rejected, dates_with_rows=[])
-        for df in (*tables.values(), records):
-            df.unpersist()
-        review.release()
+        records.unpersist()
 
 
 def ingest_new_reports(spark: SparkSession, stream: DataFrame, key_rules: DataFrame, census_rows: DataFrame,

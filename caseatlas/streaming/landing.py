@@ -28,7 +28,8 @@ class Landing:
                   .withColumn("batch", F.lit(batch_id).cast("bigint")))
         (gathered_by_date(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_date", "batch").parquet(self.folder))
-        return [r["file_date"] for r in staged.select("file_date").distinct().collect()
+        paths = lines.select("file_path").distinct()
+        return [r["file_date"] for r in paths.select(file_date_of_path("file_path").alias("file_date")).distinct().collect()
                 if r["file_date"] is not None]
 
     def lines(self, dates) -> DataFrame:

@@ -11,7 +11,7 @@ from caseatlas.operators import diff, series
 from caseatlas.plans import queries
 from caseatlas.plans.loads import DAILY_SCHEMA, load_daily_reports, read_stored
 from caseatlas.rules import REPORT_LAYOUTS
-from caseatlas.sinks.tables import read_table, write_table
+from caseatlas.sinks.tables import read_table, replace_dates, write_table
 from caseatlas.sources.features import unknown_outlines
 from caseatlas.streaming.ingest import ReportIngest
 from tests.helpers import area_rows
@@ -58,6 +58,21 @@ def test_full_refresh_drops_old_partitions(spark, scratch):
     assert [r["v"] for r in read_table(spark, f"{scratch}/t", rows.schema).collect()] == [1]
 
 
+def test_replaced_dates_leave_persisted_rows_to_their_owner(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    day = dt.date(2020, 4, 1)
+    rows = spark.createDataFrame([(1, day), (2, day)], "v int, file_date date").mapInArrow(counted, "v int, file_date date").persist()
+    replace_dates(spark, rows, f"{scratch}/t", [day])
+    assert rows.count() == 2 and made.value == 2
+    rows.unpersist()
+
+
 def test_load_of_header_only_files_into_a_new_table(spark, scratch):
     load_daily_reports(spark, lines(spark, ("daily/a/04-01-2020.csv", FIRST, [REPORT_LAYOUTS[3]])), no_rules(spark), f"{scratch}/t")
     assert read_stored(spark, f"{scratch}/t", DAILY_SCHEMA).count() == 0
