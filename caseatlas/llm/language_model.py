@@ -69,12 +69,35 @@ def _part(values: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct word hashes and their counts, one row per block and range; texts count their start too."""
-    for held in _gathered(batches, lambda texts: np.append(tokenize(texts)[0], np.full(len(texts), _START))):
-        keys, counts = np.unique(held, return_counts=True)
-        cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
-        yield _rows((part, "u4", keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
-                    for part, (a, b) in enumerate(zip(cut, cut[1:])) if a < b)
+    """Distinct word hashes and their counts, one row per range; texts count their start too.
+
+    Blocks are added up until they hold ``BLOCK_TOKENS`` distinct words, so that a task sends few words twice."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for block in _gathered(batches, lambda texts: np.append(tokenize(texts)[0], np.full(len(texts), _START))):
+        more, times = np.unique(block, return_counts=True)
+        keys, counts = _added(np.append(keys, more), np.append(counts, times))
+        if len(keys) >= BLOCK_TOKENS:
+            yield _word_rows(keys, counts, bits)
+            keys, counts = keys[:0], counts[:0]
+    if len(keys):
+        yield _word_rows(keys, counts, bits)
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+
+
+def _word_rows(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """One row per range: the steps between its hashes, bytes of equal weight together, and the counts, both compressed."""
+    cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
+    few = counts.astype(np.min_scalar_type(counts.max()))
+    steps = lambda own: np.diff(own, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return _rows((part, few.dtype.str[1:], *(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (steps(keys[a:b]), few[a:b])))
+                 for part, (a, b) in enumerate(zip(cut, cut[1:])) if a < b)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], count) -> Iterator[np.ndarray]:
@@ -100,9 +123,10 @@ def _rows(rows) -> pa.RecordBatch:
 def _merge_words(folder: str):
     """Sums the words of one range, writes them sorted, and returns names and totals."""
     def merge(group: pa.Table) -> pa.Table:
-        keys, place = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]), return_inverse=True)
-        counts = np.zeros(len(keys), np.int64)
-        np.add.at(counts, place, np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]]))
+        plain = lambda x, kind: np.frombuffer(pa.input_stream(x.as_buffer(), compression="zstd").read(), kind)
+        steps = [np.ascontiguousarray(plain(x, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0] for x in group["keys"]]
+        keys, counts = _added(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps]), np.concatenate(
+            [plain(x, kind).astype(np.int64) for kind, x in zip(group["kind"].to_pylist(), group["counts"])]))
         places = np.empty(len(keys), np.uint32)
         places[np.argsort(-counts, kind="stable")] = np.arange(len(keys))
         files = [write_array(folder, x) for x in (keys, counts.astype(np.min_scalar_type(counts.max())), places)]
@@ -155,9 +179,20 @@ def _hashes(columns: np.ndarray) -> np.ndarray:
     return total
 
 
-def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes in order, runs and summed counts of all distinct runs."""
+def _keys(runs: np.ndarray, bits: int) -> np.ndarray:
+    """A hash for each run, whose first ``bits`` are its range.
+
+    Runs of three and more words that differ in the last one alone share a range. It then sees all
+    that follows the words before, and hands that on as one row."""
     keys = _hashes(runs)
+    if len(runs) > 2:
+        keys = _part(_hashes(runs[:-1]), bits).astype(np.uint64) << np.uint64(64 - bits) | keys >> np.uint64(bits)
+    return keys
+
+
+def _summed(runs: np.ndarray, counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes in order, runs and summed counts of all distinct runs."""
+    keys = _keys(runs, bits)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -169,7 +204,7 @@ def _blocks(keys: np.ndarray, runs: np.ndarray, counts: np.ndarray, bits: int) -
     cut = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
     for part in np.flatnonzero(np.diff(cut)):
         own = slice(cut[part], cut[part + 1])
-        own = np.arange(own.start, own.stop)[np.argsort(runs[0, own])]
+        own = np.arange(own.start, own.stop)[np.argsort(runs[0, own].astype(np.uint64) << np.uint64(32) | runs[:2][-1, own])]
         few = counts[:, own]
         few = few.astype(np.min_scalar_type(few.max()))
         planes = np.ascontiguousarray(runs[:, own]).view(np.uint8).reshape(len(runs), -1, 4).transpose(0, 2, 1)
@@ -236,7 +271,7 @@ def _merge_runs(folder: str, order: int, bits: int):
         rows = [tuple(r.values()) for r in group.filter(pa.array(named)).to_pylist()]
         if not named.all():
             part = group["part"][0].as_py()
-            keys, runs, counts = _summed(*_unpacked(group.filter(pa.array(~named)), order))
+            keys, runs, counts = _summed(*_unpacked(group.filter(pa.array(~named)), order), bits)
             seen = counts[0]
             times = np.bincount(np.minimum(seen, 5), minlength=6)[1:].tolist()
             about = {"order": order, "part": part, "times": times, "total": int(seen.sum()), "files": _write_level(folder, keys, counts, bits)}
@@ -248,7 +283,7 @@ def _merge_runs(folder: str, order: int, bits: int):
                 shorter[0, :size] = 1
                 shorter[1:, size:] = seen, seen == 1, seen == 2, seen > 2
                 if size:
-                    rows += _blocks(*_summed(np.concatenate([runs[1:], runs[:-1]], axis=1), shorter), bits)
+                    rows += _blocks(*_summed(np.concatenate([runs[1:], runs[:-1]], axis=1), shorter, bits), bits)
         return pa.Table.from_batches([_rows(rows)])
 
     return merge
@@ -274,7 +309,7 @@ def train(documents: DataFrame, order: int = 3) -> NgramModel:
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _gathered(batches, lambda part: _runs(model, *tokenize(part), order)[0]):
-            yield _rows(_blocks(*_summed(runs, np.ones((1, runs.shape[1]), np.uint8)), bits))
+            yield _rows(_blocks(*_summed(runs, np.ones((1, runs.shape[1]), np.uint8), bits), bits))
 
     blocks = texts.mapInArrow(count_runs, _BLOCKS)
     for length in range(order, 0, -1):
@@ -299,7 +334,7 @@ def log_probabilities(model: NgramModel, texts: pa.Array) -> tuple[np.ndarray, n
     runs, counts = _runs(model, tokens, starts, len(model.levels) + 1)
     chance, before = np.full(len(tokens), 1 / (model.distinct + 1)), None
     for length, level in enumerate(model.levels, 1):
-        found, off = _look_up(model, level, _hashes(runs[-length:])), np.array(level.discounts)
+        found, off = _look_up(model, level, _keys(runs[-length:], model.bits)), np.array(level.discounts)
         direct = found[0] - off[np.minimum(found[0], 3)]
         if before is None:
             chance = (direct + level.discounted * chance) / level.total
@@ -307,7 +342,7 @@ def log_probabilities(model: NgramModel, texts: pa.Array) -> tuple[np.ndarray, n
             chance = np.where(before[1] > 0, (direct + off[1:] @ before[2:] * chance) / np.maximum(before[1], 1), chance)
         # What precedes a token is the run that ends one token earlier, or start marks alone.
         before = np.roll(found, 1, axis=1)
-        before[:, starts[:-1]] = _look_up(model, level, _hashes(runs[:1, :1].repeat(length, axis=0)))
+        before[:, starts[:-1]] = _look_up(model, level, _keys(runs[:1, :1].repeat(length, axis=0), model.bits))
     return np.log10(chance), counts, starts
 
 

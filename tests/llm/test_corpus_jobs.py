@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from caseatlas.llm import queries
+from caseatlas.llm import language_model, queries
 from caseatlas.llm.decontamination import SegmentIndex, find_benchmark_passages
 from caseatlas.llm.language_model import discounts, score_texts, train
 from caseatlas.llm.license_scan import SENTENCES, beginnings, hints, identified, known_sentences, scan_licenses
@@ -141,6 +141,16 @@ def test_language_model_matches_plain_counts(spark, order):
         assert rows[k]["score"] == pytest.approx(sum(math.log10(chance(r)) for r in runs(t)))
 
 
+def test_language_model_sends_repeated_words_and_contexts_once(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 50)
+    batches = [pa.record_batch([pa.array([" ".join(prose(1, 30))] * 4)], ["text"]) for _ in range(10)]
+    sent = [part for rows in language_model._count_words(iter(batches), 3) for part in rows.column("part").to_pylist()]
+    assert sent and len(sent) == len(set(sent))
+    runs = np.array([[7] * 500, [9] * 500, range(500)], np.uint32)
+    keys, _, _ = language_model._summed(runs, np.ones((1, 500), np.uint8), 6)
+    assert len(keys) == 500 and len(set(keys >> np.uint64(58))) == 1
+
+
 def test_mix_reaches_targets_in_even_order(spark):
     texts = [" ".join(prose(k, 40 + k)) for k in range(200)] + ODD
     documents = frame(spark, texts)
